@@ -14,6 +14,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weatherloom.functions.casts import convertible, to_double, to_int
 from weatherloom.functions.documents import leaf, parse_text_leaves, starts_as_object, strict_json_ok, text_leaf_schema, variant_of
@@ -143,7 +144,7 @@ def poll_coverage(raw: DataFrame, start: str | datetime, end: str | datetime) ->
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _loose_name(names: pd.Series) -> pd.Series:
     """NFC-normalised, stripped of surrounding white space, case-folded."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())

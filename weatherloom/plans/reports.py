@@ -33,7 +33,10 @@ from weatherloom.functions.timefmt import hours_before, instant
 
 AS_OF = "2024-03-31 00:00:00"
 
-_TS = F.col("timestamp")
+
+
+def _ts() -> Column:
+    return F.col("timestamp")
 
 
 def _stats(rows: DataFrame, keys: Sequence[Column | str], weight: Column | None = None) -> DataFrame:
@@ -50,8 +53,8 @@ def _stats(rows: DataFrame, keys: Sequence[Column | str], weight: Column | None
         *counts,
         F.max(temp).alias("max_temp"),
         F.min(temp).alias("min_temp"),
-        F.min(_TS).alias("first_seen"),
-        F.max(_TS).alias("last_seen"),
+        F.min(_ts()).alias("first_seen"),
+        F.max(_ts()).alias("last_seen"),
     )
 
 
@@ -130,7 +133,7 @@ def _rounded_mean(name: str) -> Column:
 
 def trailing_window(as_of: str | datetime = AS_OF, hours: int = 24) -> Column:
     """Readings fetched at or after ``as_of - hours``; no upper bound."""
-    return _TS >= hours_before(instant(as_of), hours)
+    return _ts() >= hours_before(instant(as_of), hours)
 
 
 def city_report(summary: DataFrame, avg_name: str = "avg_temp_24h") -> DataFrame:
@@ -168,7 +171,7 @@ def city_report_marts(
 
 def daily_city_report(summary_source) -> DataFrame:
     """Per city and calendar day: rounded mean, extremes and readings."""
-    summary = summary_source([F.to_date(_TS).alias("reading_date")])
+    summary = summary_source([F.to_date(_ts()).alias("reading_date")])
     return summary.select(
         "city_name", "reading_date", _rounded_mean("avg_temp"), "max_temp", "min_temp", "readings"
     )
@@ -192,13 +195,13 @@ def city_reading_stats(summary_source) -> DataFrame:
 
 def monthly_city_summary(summary_source) -> DataFrame:
     """Per city and calendar month: readings and rounded mean temperature."""
-    summary = summary_source([F.year(_TS).alias("year"), F.month(_TS).alias("month"), month_name(_TS).alias("month_name")])
+    summary = summary_source([F.year(_ts()).alias("year"), F.month(_ts()).alias("month"), month_name(_ts()).alias("month_name")])
     return summary.select("city_name", "year", "month", "month_name", "readings", _rounded_mean("avg_temp"))
 
 
 def weekend_weekday_temperature(summary_source) -> DataFrame:
     """Per city, weekend against weekday: readings and rounded mean temperature."""
-    summary = summary_source([is_weekend(_TS).alias("is_weekend")])
+    summary = summary_source([is_weekend(_ts()).alias("is_weekend")])
     return summary.select("city_name", "is_weekend", "readings", _rounded_mean("avg_temp"))
 
 
@@ -228,8 +231,8 @@ def hourly_report_series(
     the readings) and summed per instant.
     """
     start, end = instant(first_as_of), instant(last_as_of)
-    window = (_TS >= hours_before(start, hours)) & (_TS < end)
-    hourly = staged_summary(stg, seed, [F.date_trunc("hour", _TS).alias("hour")], where=window)
+    window = (_ts() >= hours_before(start, hours)) & (_ts() < end)
+    hourly = staged_summary(stg, seed, [F.date_trunc("hour", _ts()).alias("hour")], where=window)
     shifted = hourly.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("k")
     ).select("*", (F.col("hour") + F.make_dt_interval(hours=F.col("k"))).alias("as_of"))
