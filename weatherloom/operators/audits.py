@@ -8,7 +8,6 @@ map side instead of meeting in one task.
 
 from __future__ import annotations
 
-import unicodedata
 from datetime import datetime
 
 import pandas as pd
@@ -144,19 +143,20 @@ def poll_coverage(raw: DataFrame, start: str | datetime, end: str | datetime) ->
     )
 
 
-@F.pandas_udf(T.StringType())
-def _loose_name(names: pd.Series) -> pd.Series:
-    """NFC-normalised, stripped of surrounding white space, case-folded."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
-
-
 def loose_name(name: Column) -> Column:
     """The comparison form of a city name (Unicode NFC, trimmed, full case folding).
 
     Spark SQL has no Unicode normalisation, so this is an Arrow-batched
-    Python function; callers apply it to distinct names only.
+    Python function; callers apply it to distinct names only.  It is built as
+    a closure so that it ships to the executors by value.
     """
-    return _loose_name(name)
+
+    def normalise(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
+
+    return F.pandas_udf(normalise, T.StringType())(name)
 
 
 def unseeded_readings(stg: DataFrame, seed: DataFrame) -> DataFrame:
