@@ -9,6 +9,7 @@ from weatherloom.functions.documents import (
     path_present,
     starts_as_object,
     strict_json_ok,
+    strict_variant,
     text_leaf_schema,
     top_level_keys,
     variant_of,
@@ -44,6 +45,7 @@ __all__ = [
     "seconds_between",
     "starts_as_object",
     "strict_json_ok",
+    "strict_variant",
     "text_leaf_schema",
     "time_key",
     "timestamp_text",

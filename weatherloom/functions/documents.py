@@ -41,6 +41,17 @@ def strict_json_ok(text: Column) -> Column:
     return F.coalesce(as_element.isNotNull() & as_member.isNotNull(), F.lit(False))
 
 
+def strict_variant(text: Column) -> Column:
+    """The VARIANT of ``text`` when it is exactly one JSON value, else NULL.
+
+    Reuses the member-wrapped parse of ``strict_json_ok``, so a document is
+    parsed twice in all, not three times.
+    """
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return F.when(as_element.isNotNull() & as_member.isNotNull(), F.try_variant_get(as_member, "$.k", "variant"))
+
+
 def starts_as_object(text: Column) -> Column:
     """For valid JSON text: True when the top-level value is an object."""
     return F.coalesce(text.rlike(_OBJECT_START), F.lit(False))

@@ -113,9 +113,14 @@ def readings_last_24h(spark: SparkSession, root: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------
 
 
-def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _relations(spark: SparkSession, root: str, snapshot: bool = False) -> dict[str, DataFrame]:
     stg = _stg(spark, root)
     seed = _seed(spark, root)
+    if snapshot:
+        # Parse the documents once: every rule then reads typed columns.
+        path = scratch_path(spark, "stg_snapshot")
+        stg.write.mode("error").parquet(path)
+        stg = spark.read.parquet(path)
     cities = models.dim_cities(seed, stg)
     return {
         "stg_weather": stg,
@@ -126,8 +131,13 @@ def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled declared rule over staging and marts; writes nothing."""
-    return quality.run_checks(_relations(spark, root), read_table(spark, root, "quality_rules"))
+    """Every enabled declared rule over staging and marts; publishes nothing.
+
+    Staging is snapshotted once under the checkpoint folder so that the
+    rules, each a separate aggregate, read typed columns instead of parsing
+    the raw documents again.
+    """
+    return quality.run_checks(_relations(spark, root, snapshot=True), read_table(spark, root, "quality_rules"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherloom.functions.casts import convertible, to_double, to_int
-from weatherloom.functions.documents import leaf, parse_text_leaves, starts_as_object, strict_json_ok, text_leaf_schema, variant_of
+from weatherloom.functions.documents import leaf, parse_text_leaves, starts_as_object, strict_variant, text_leaf_schema
 from weatherloom.functions.timefmt import instant, seconds_between
 from weatherloom.plans.models import NUMERIC_FIELDS, STAGING_DOC_SCHEMA
 from weatherloom.session import configure_session
@@ -72,7 +72,8 @@ def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> Data
     """
     configure_session(raw.sparkSession)
     doc = F.col(doc_col)
-    objects = raw.where(strict_json_ok(doc) & starts_as_object(doc)).select(variant_of(doc).alias("v"))
+    parsed = raw.select(strict_variant(doc).alias("v"), starts_as_object(doc).alias("is_object"))
+    objects = parsed.where(F.col("v").isNotNull() & F.col("is_object")).select("v")
     spark = raw.sparkSession
     top = objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
     top_paths = top.select(F.col("key").alias("path"))

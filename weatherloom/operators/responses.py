@@ -28,9 +28,8 @@ from weatherloom.functions.documents import (
     parse_text_leaves,
     path_present,
     starts_as_object,
-    strict_json_ok,
+    strict_variant,
     text_leaf_schema,
-    variant_of,
     variant_text,
 )
 from weatherloom.functions.redact import redact_access_key
@@ -45,11 +44,11 @@ RESPONSE_KEY_COLUMNS = ["response_id", "run_id", "requested_city", "attempt", "s
 
 def outcome_columns(status: Column, body: Column, error: Column) -> tuple[Column, Column]:
     """(outcome, reason) for one attempt."""
-    doc = variant_of(body)
+    doc = strict_variant(body)
     outcome = (
         F.when(status.isNull(), F.lit("transport_error"))
         .when(status >= 400, F.lit("http_error"))
-        .when(~strict_json_ok(body), F.lit("malformed"))
+        .when(doc.isNull(), F.lit("malformed"))
         .when(~starts_as_object(body), F.lit("not_object"))
         .when(path_present(doc, "error"), F.lit("api_error"))
         .otherwise(F.lit(ACCEPTED))
