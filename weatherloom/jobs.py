@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weatherloom.operators import append, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
 from weatherloom.plans import ingest, models, reports, warehouse
-from weatherloom.session import configure_session, scratch_path
+from weatherloom.session import configure_session, scratch_path, spread_small_input
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
 from weatherloom.sources.tables import read_table, table_path
@@ -25,7 +25,7 @@ AS_OF = reports.AS_OF
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(configure_session(spark), root, "weather_raw")
+    return spread_small_input(read_table(configure_session(spark), root, "weather_raw"))
 
 
 def _seed(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +181,7 @@ def warehouse_smoke_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(configure_session(spark), root, "weather_responses")
+    return spread_small_input(read_table(configure_session(spark), root, "weather_responses"))
 
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -229,17 +229,18 @@ def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per run: responses, extracted, offered and inserted counts of an ingest."""
-    log = _responses(spark, root)
+    # The classified log is checkpointed: both the plan and the counts read it.
+    log = ingest.classify_log(_responses(spark, root)).checkpoint()
     stored = _raw(spark, root)
-    planned = ingest.plan_response_ingest(log, stored, append.max_id(stored))
-    return ingest.run_metrics(log, planned)
+    planned = ingest.plan_response_ingest(log, stored, append.max_id(stored), classified=True)
+    return ingest.run_metrics(log, planned, classified=True)
 
 
 # --- hand-off files -----------------------------------------------------------
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(configure_session(spark), root, "weather_envelopes")
+    return spread_small_input(read_table(configure_session(spark), root, "weather_envelopes"))
 
 
 def envelope_to_raw_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -261,8 +262,9 @@ def unstored_envelope_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids a load of the hand-off files would give the rows it stores."""
+    parsed = ingest.envelope_rows(_envelopes(spark, root)).checkpoint()
     stored = _raw(spark, root)
-    planned = ingest.plan_envelope_load(_envelopes(spark, root), stored, append.max_id(stored))
+    planned = ingest.plan_envelope_load(parsed, stored, append.max_id(stored), parsed=True)
     return planned.select("batch_file", "line_no", "id")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,24 +66,34 @@ def late_arrivals(raw: DataFrame, min_delay_seconds: float = 3600.0) -> DataFram
 def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> DataFrame:
     """How many object documents hold each top-level and second-level key path.
 
-    Keys come from exploding each document's VARIANT object, in which a
-    repeated key appears once.  Counting is a partial aggregate per path; the
-    share divides by the number of object documents (a scalar subquery).
+    One pass: each strict JSON document becomes a map of its top-level
+    members (a non-object document gives no map, a repeated key appears
+    once), its key paths are built with higher-order functions and exploded
+    together with one NULL marker per document, and a partial aggregate
+    counts them.  The marker's count is the number of object documents; a
+    window over the few aggregated paths turns counts into shares.
     """
     configure_session(raw.sparkSession)
-    doc = F.col(doc_col)
-    parsed = raw.select(strict_variant(doc).alias("v"), starts_as_object(doc).alias("is_object"))
-    objects = parsed.where(F.col("v").isNotNull() & F.col("is_object")).select("v")
-    spark = raw.sparkSession
-    top = objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
-    top_paths = top.select(F.col("key").alias("path"))
-    nested = top.select(F.col("key").alias("parent"), F.col("value").alias("child"))
-    inner = nested.lateralJoin(spark.tvf.variant_explode(F.col("child").outer()))
-    inner_paths = inner.where(F.col("key").isNotNull()).select(F.concat("parent", F.lit("."), "key").alias("path"))
-    paths = top_paths.unionByName(inner_paths)
-    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
-    total = objects.select(F.count(F.lit(1)).cast("double")).scalar()
-    return counts.select("path", F.col("documents").cast("long"), (F.col("documents") / total).alias("share"))
+    members = F.try_variant_get(strict_variant(F.col(doc_col)), "$", "map<string,variant>")
+    objects = raw.select(members.alias("m")).where(F.col("m").isNotNull())
+
+    def child_paths(entry: Column) -> Column:
+        child_keys = F.map_keys(F.try_variant_get(entry["value"], "$", "map<string,variant>"))
+        return F.transform(
+            F.coalesce(child_keys, F.array().cast("array<string>")),
+            lambda key: F.concat(entry["key"], F.lit("."), key),
+        )
+
+    paths = F.concat(
+        F.map_keys("m"),
+        F.flatten(F.transform(F.map_entries("m"), child_paths)),
+        F.array(F.lit(None).cast("string")),
+    )
+    counts = objects.select(F.explode(paths).alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
+    total = F.max(F.when(F.col("path").isNull(), F.col("documents"))).over(Window.partitionBy())
+    return counts.select(
+        "path", F.col("documents").cast("long"), (F.col("documents") / total).alias("share")
+    ).where(F.col("path").isNotNull())
 
 
 def strict_cast_violations(raw: DataFrame, doc_col: str = "api_response") -> DataFrame:

@@ -35,6 +35,7 @@ from weatherloom.functions.documents import (
 from weatherloom.functions.redact import redact_access_key
 from weatherloom.functions.timefmt import format_iso_local
 from weatherloom.session import configure_session
+from weatherloom.sources.layout import write_partitioned
 
 ACCEPTED = "accepted"
 OUTCOMES = ["transport_error", "http_error", "malformed", "not_object", "api_error", ACCEPTED]
@@ -42,22 +43,29 @@ OUTCOMES = ["transport_error", "http_error", "malformed", "not_object", "api_err
 RESPONSE_KEY_COLUMNS = ["response_id", "run_id", "requested_city", "attempt", "status_code", "fetched_at"]
 
 
-def outcome_columns(status: Column, body: Column, error: Column) -> tuple[Column, Column]:
-    """(outcome, reason) for one attempt."""
-    doc = strict_variant(body)
+def outcome_columns(status: Column, doc: Column, error: Column) -> tuple[Column, Column]:
+    """(outcome, reason) from the status, the strict VARIANT of the body
+    (NULL when the body is missing or not strict JSON) and the error text.
+
+    The outcome refers to the parsed document twice and the reason to the
+    outcome several times, so callers project them in separate steps: the
+    optimizer keeps a costly expression that is used more than once in its
+    own projection instead of repeating it.
+    """
     outcome = (
         F.when(status.isNull(), F.lit("transport_error"))
         .when(status >= 400, F.lit("http_error"))
         .when(doc.isNull(), F.lit("malformed"))
-        .when(~starts_as_object(body), F.lit("not_object"))
+        .when(~F.col("__object"), F.lit("not_object"))
         .when(path_present(doc, "error"), F.lit("api_error"))
         .otherwise(F.lit(ACCEPTED))
     )
+    kind = F.col("outcome")
     reason = (
-        F.when(outcome.isin("transport_error", "http_error"), redact_access_key(error))
-        .when(outcome == "api_error", variant_text(doc, "error.info"))
-        .when(outcome == "malformed", F.lit("malformed JSON"))
-        .when(outcome == "not_object", F.lit("not a JSON object"))
+        F.when(kind.isin("transport_error", "http_error"), redact_access_key(error))
+        .when(kind == "api_error", variant_text(doc, "error.info"))
+        .when(kind == "malformed", F.lit("malformed JSON"))
+        .when(kind == "not_object", F.lit("not a JSON object"))
     )
     return outcome, reason
 
@@ -74,10 +82,16 @@ def classify_responses(responses: DataFrame, keep: list[str] | None = None, dist
     With ``distinct=False`` redelivered copies are kept (one row per log row).
     """
     configure_session(responses.sparkSession)
-    outcome, reason = outcome_columns(F.col("status_code"), F.col("body"), F.col("error"))
-    classified = responses.select(
-        *RESPONSE_KEY_COLUMNS, *(keep or []), outcome.alias("outcome"), reason.alias("reason")
+    carried = [*RESPONSE_KEY_COLUMNS, *(keep or [])]
+    outcome, reason = outcome_columns(F.col("status_code"), F.col("__doc"), F.col("error"))
+    parsed = responses.select(
+        *carried,
+        "error",
+        strict_variant(F.col("body")).alias("__doc"),
+        starts_as_object(F.col("body")).alias("__object"),
     )
+    judged = parsed.select(*carried, "error", "__doc", outcome.alias("outcome"))
+    classified = judged.select(*carried, "outcome", reason.alias("reason"))
     return distinct_attempts(classified) if distinct else classified
 
 
@@ -98,9 +112,8 @@ def rejected_responses(classified: DataFrame) -> DataFrame:
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Keep rejected attempts, partitioned by fetch date, for inspection and replay."""
-    rejected.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").partitionBy(
-        "fetch_date"
-    ).parquet(path)
+    dated = rejected.withColumn("fetch_date", F.to_date("fetched_at"))
+    write_partitioned(dated, path, ["fetch_date"], ["fetched_at", "response_id"], mode="append")
 
 
 def metadata_json(city: Column, fetched_at: Column, status: Column) -> Column:

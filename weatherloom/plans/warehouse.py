@@ -24,6 +24,7 @@ from weatherloom.operators.audits import first_written
 from weatherloom.operators.quality import run_checks
 from weatherloom.plans import models, reports
 from weatherloom.session import configure_session
+from weatherloom.sources.layout import write_partitioned
 from weatherloom.sources.tables import RAW_COLUMNS, RAW_SCHEMA, read_raw
 
 MART_NAMES = ["dim_cities", "dim_time", "fact_weather"]
@@ -134,13 +135,13 @@ def rewrite_raw_layout(
     of the sorted files let city and time-range lookups skip unrelated row
     groups.  The new table is complete before anyone is pointed at it.
     """
-    order = ["fetch_date", "city_name", "api_call_timestamp", "id"]
-    laid_out = raw.select(*RAW_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
-    (
-        laid_out.write.mode("error")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("fetch_date")
-        .parquet(target_path)
+    write_partitioned(
+        raw.select(*RAW_COLUMNS),
+        target_path,
+        ["fetch_date"],
+        ["city_name", "api_call_timestamp", "id"],
+        mode="error",
+        max_records_per_file=max_records_per_file,
     )
     return spark.read.schema(RAW_SCHEMA).parquet(target_path)
 
@@ -152,10 +153,7 @@ def repair_raw_keys(spark: SparkSession, raw: DataFrame, target_path: str) -> Da
     caller switches readers to the repaired table once it is complete.
     """
     kept = first_written(raw.select(*RAW_COLUMNS))
-    order = ["fetch_date", "city_name", "api_call_timestamp", "id"]
-    kept.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("error").partitionBy(
-        "fetch_date"
-    ).parquet(target_path)
+    write_partitioned(kept, target_path, ["fetch_date"], ["city_name", "api_call_timestamp", "id"], mode="error")
     return spark.read.schema(RAW_SCHEMA).parquet(target_path)
 
 

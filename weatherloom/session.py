@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results, not only speed.
 #  * Times are zone-less UTC; a non-UTC session zone shifts calendar functions.
@@ -60,3 +60,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     batch before an append) write them here.  The folder does not exist yet.
     """
     return f"{_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has cores.
+
+    Document parsing is CPU-bound.  A small Parquet file is a single row group
+    and so a single task; spreading it lets every core parse.  A large table
+    already has at least one split per core and is returned unchanged, so
+    this never adds a shuffle at scale.  Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
