@@ -233,7 +233,12 @@ def hourly_report_series(
     start, end = instant(first_as_of), instant(last_as_of)
     window = (_ts() >= hours_before(start, hours)) & (_ts() < end)
     hourly = staged_summary(stg, seed, [F.date_trunc("hour", _ts()).alias("hour")], where=window)
-    shifted = hourly.select(
+    # A city has at most one summary row per hour of the span, so grouping the
+    # summaries by city is bounded even for the busiest city; the copies made
+    # for the following instants then meet in the same task and the partial
+    # aggregate folds them before any shuffle.
+    by_city = hourly.repartition("city_name")
+    shifted = by_city.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("k")
     ).select("*", (F.col("hour") + F.make_dt_interval(hours=F.col("k"))).alias("as_of"))
     shifted = shifted.where((F.col("as_of") >= start) & (F.col("as_of") <= end))
