@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherloom.functions.casts import convertible, to_double, to_int
-from weatherloom.functions.documents import leaf, parse_text_leaves, starts_as_object, strict_variant, text_leaf_schema
+from weatherloom.functions.documents import leaf, parse_text_leaves, strict_variant, text_leaf_schema
 from weatherloom.functions.timefmt import instant, seconds_between
 from weatherloom.plans.models import NUMERIC_FIELDS, STAGING_DOC_SCHEMA
 from weatherloom.session import configure_session

@@ -28,7 +28,6 @@ from weatherloom.sources.layout import write_partitioned
 from weatherloom.sources.tables import RAW_COLUMNS, RAW_SCHEMA, read_raw
 
 MART_NAMES = ["dim_cities", "dim_time", "fact_weather"]
-SMOKE_SCHEMA = "relation STRING, row_count BIGINT, has_rows BOOLEAN"
 
 
 def staging_view(spark: SparkSession, raw_path: str, name: str = "stg_weather") -> DataFrame:
