@@ -38,18 +38,25 @@ def _checkpoint_root(spark: SparkSession) -> str:
     reach.  Only when the session names none (a local run or a test) is a
     fresh local folder created and registered.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a session without a local SparkContext (Spark Connect)
+        context = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if context is not None and not root:
+        root = context.getConf().get("spark.checkpoint.dir", None)
     if root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context is not None and context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     root = tempfile.mkdtemp(prefix="weatherloom-")
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
+    else:
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
@@ -71,7 +78,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     this never adds a shuffle at scale.  Filters and column pruning still
     reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # partition counts are not visible from this session
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
