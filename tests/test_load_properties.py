@@ -84,9 +84,6 @@ def test_ingest_matches_brute_force(spark, tmp_path, seed):
     )
     prestored.write.mode("append").partitionBy("fetch_date").parquet(raw_path)
     stored = ingest.ingest_responses(spark, log, raw_path, str(tmp_path / "work")).collect()
-    by_response = {}
-    for r in rows:
-        by_response.setdefault((r[2], r[7]), r)
     expected = _expected(rows, {(first_ok[2], first_ok[7])})
     got_keys = sorted((r["city_name"], r["api_call_timestamp"]) for r in stored)
     want_keys = sorted((next(x for x in rows if x[0] == rid)[2], next(x for x in rows if x[0] == rid)[7]) for rid in expected)
@@ -142,3 +139,35 @@ def test_reports_do_not_depend_on_shuffle_width(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_empty_and_all_failing_logs_load_nothing(spark, tmp_path):
+    raw_path = str(tmp_path / "raw")
+    ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
+    empty = spark.createDataFrame([], RESPONSES_SCHEMA)
+    assert ingest.ingest_responses(spark, empty, raw_path, str(tmp_path / "w1")).count() == 0
+    # Made-up failures: a timeout with a key in the URL, an HTTP error, a non-object body.
+    failing = spark.createDataFrame(
+        [
+            (1, 1, "Oslo", 1, None, None, "ReadTimeout (url: http://x?access_key=ak_made_up&query=Oslo)", BASE),
+            (2, 1, "Lima", 1, 401, '{"error": {}}', "401 for url: http://x?access_key=ak_made_up", BASE),
+            (3, 1, "Quito", 1, 200, "[1]", None, BASE),
+        ],
+        RESPONSES_SCHEMA,
+    )
+    assert ingest.ingest_responses(spark, failing, raw_path, str(tmp_path / "w2")).count() == 0
+    quarantine = spark.read.parquet(str(tmp_path / "w2" / "quarantine")).collect()
+    assert sorted(r["outcome"] for r in quarantine) == ["http_error", "not_object", "transport_error"]
+    assert all("ak_made_up" not in (r["reason"] or "") for r in quarantine)
+    assert read_raw(spark, raw_path).count() == 0
+
+
+def test_strict_staging_fails_where_lenient_staging_gives_null(spark):
+    raw = spark.createDataFrame(
+        [(1, "Oslo", '{"current": {"humidity": "3.7", "temperature": "x1"}}', BASE, BASE, "weatherstack", BASE.date())],
+        read_table(spark, data_root("sf0.001"), "weather_raw").schema,
+    )
+    lenient = stg_weather(raw).first()
+    assert lenient["humidity"] is None and lenient["temperature"] is None
+    with pytest.raises(Exception):
+        stg_weather(raw, strict=True).collect()
