@@ -41,8 +41,10 @@ def to_number(text: Column, sql_type: str, strict: bool = False) -> Column:
 
 
 def to_double(text: Column, strict: bool = False) -> Column:
+    """Decimal-number text to DOUBLE."""
     return to_number(text, "double", strict)
 
 
 def to_int(text: Column, strict: bool = False) -> Column:
+    """Optional sign and digits to INT."""
     return to_number(text, "int", strict)

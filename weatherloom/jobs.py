@@ -75,38 +75,47 @@ def city_report_7d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_city_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and calendar day: rounded mean, extremes and readings over all history."""
     return reports.daily_city_report(reports.staged_source(_stg(spark, root), _seed(spark, root)))
 
 
 def city_reading_stats(spark: SparkSession, root: str) -> DataFrame:
+    """All-time per city: readings, readings with a temperature, mean, extremes, first and last times."""
     return reports.city_reading_stats(reports.staged_source(_stg(spark, root), _seed(spark, root)))
 
 
 def monthly_city_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and calendar month: readings and rounded mean temperature."""
     return reports.monthly_city_summary(reports.staged_source(_stg(spark, root), _seed(spark, root)))
 
 
 def weekend_weekday_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, weekend against weekday readings and rounded mean temperature."""
     return reports.weekend_weekday_temperature(reports.staged_source(_stg(spark, root), _seed(spark, root)))
 
 
 def hourly_report_series(spark: SparkSession, root: str) -> DataFrame:
+    """The 24-hour city report as it read at every hour of the span, each hour seeing only its past."""
     return reports.hourly_report_series(_stg(spark, root), _seed(spark, root))
 
 
 def busiest_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cities with the most fact readings, ranked, ties by name."""
     return reports.busiest_cities(reports.staged_source(_stg(spark, root), _seed(spark, root)))
 
 
 def description_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact readings and distinct city ids per first weather description."""
     return reports.description_counts(_stg(spark, root), _seed(spark, root))
 
 
 def readings_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact reading with its city and calendar attributes."""
     return reports.readings_enriched(_stg(spark, root), _seed(spark, root))
 
 
 def readings_last_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Staged readings fetched at or after 24 hours before the report instant."""
     return reports.readings_since(_stg(spark, root), AS_OF, 24)
 
 
@@ -220,10 +229,12 @@ def response_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily attempts and distinct requested cities per fetch outcome."""
     return responses.api_error_summary(responses.classify_responses(_responses(spark, root)))
 
 
 def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and requested city: attempts, how the last attempt ended, whether any succeeded."""
     return responses.retry_outcomes(responses.classify_responses(_responses(spark, root)))
 
 
@@ -244,19 +255,23 @@ def _envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def envelope_to_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata of each hand-off line lifted into raw-table columns, without validation."""
     return envelope_ops.envelope_to_raw_rows(_envelopes(spark, root))
 
 
 def apply_column_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Ingestion time defaulted to the file's arrival where the metadata omits it; the source label."""
     rows = envelope_ops.apply_defaults(envelope_ops.lift_metadata(_envelopes(spark, root)))
     return rows.select("batch_file", "line_no", "ingestion_timestamp", "source", "defaulted")
 
 
 def validate_envelope_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per hand-off file: failure counts and whether the whole file may be loaded."""
     return envelope_ops.validate_batches(envelope_ops.lift_metadata(_envelopes(spark, root)))
 
 
 def unstored_envelope_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Reading keys of hand-off lines not yet in raw, with their earliest line and copy count."""
     return envelope_ops.unstored_keys(envelope_ops.lift_metadata(_envelopes(spark, root)), _raw(spark, root))
 
 
@@ -272,29 +287,35 @@ def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_city_time_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of one city within a fetch-time range (pushed-down filters)."""
     rows = search.lookup(_raw(spark, root), "Kestrel Bay", "2024-03-01 00:00:00", "2024-03-08 00:00:00")
     return rows.select("id", "city_name", "api_call_timestamp", "ingestion_timestamp", "source")
 
 
 def raw_json_value_search(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose document has a given text value at a given path."""
     rows = search.where_json_equals(_raw(spark, root), "current.wind_dir", "NNE")
     return rows.select("id", "city_name", "api_call_timestamp")
 
 
 def raw_json_path_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose document lacks a given key path."""
     rows = search.where_json_missing(_raw(spark, root), "current.temperature")
     return rows.select("id", "city_name", "api_call_timestamp")
 
 
 def raw_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Reading keys stored more than once, with their ids and the id a first-write-wins load keeps."""
     return audits.duplicate_keys(_raw(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows stored more than an hour after their fetch time."""
     return audits.late_arrivals(_raw(spark, root))
 
 
 def payload_key_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """How often each top-level and second-level key appears in stored documents."""
     return audits.payload_key_inventory(_raw(spark, root))
 
 
@@ -308,26 +329,32 @@ def strict_cast_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_extra_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Document fields staging ignores (wind degree, daylight flag, fine particles, UTC offset)."""
     return audits.extract_extra_fields(_raw(spark, root))
 
 
 def missing_poll_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: clock hours of the span with and without a stored reading."""
     return audits.poll_coverage(_raw(spark, root), "2024-01-01 00:00:00", AS_OF)
 
 
 def unseeded_city_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Staged names matching no seed name exactly, with the seed name they match loosely."""
     return audits.unseeded_readings(_stg(spark, root), _seed(spark, root))
 
 
 def seed_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    """Seed names listed under several ids and how many fact rows they fan out into."""
     return audits.seed_duplicate_names(_seed(spark, root), _stg(spark, root))
 
 
 def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of staged temperature per city."""
     return audits.temperature_percentiles(_stg(spark, root))
 
 
 def approx_distinct_fetch_times(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct fetch instants per city name."""
     return audits.distinct_fetch_times(_raw(spark, root))
 
 
@@ -379,6 +406,7 @@ def stream_stage_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_city_report_24h(spark: SparkSession, root: str) -> DataFrame:
+    """The 24-hour city report kept current by a stream over the raw files; returns its last snapshot."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_report"), scratch_path(spark, "stream_report_ckpt")
     query, sink = pipelines.city_report_stream(pipelines.raw_stream(spark, folder, glob=glob), _seed(spark, root), out, ckpt)
@@ -388,6 +416,7 @@ def stream_city_report_24h(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_city_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly windows per city maintained by a stream over the raw files, late rows included."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_hourly"), scratch_path(spark, "stream_hourly_ckpt")
     query, sink = pipelines.hourly_city_counts_stream(pipelines.raw_stream(spark, folder, glob=glob), out, ckpt)
@@ -396,6 +425,7 @@ def stream_hourly_city_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """The newest reading per city, kept as streaming state over the raw files."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_latest"), scratch_path(spark, "stream_latest_ckpt")
     query, sink = pipelines.latest_reading_stream(pipelines.raw_stream(spark, folder, glob=glob), out, ckpt)
@@ -404,6 +434,7 @@ def stream_latest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Running outcome counts over the fetch log read as a stream, copies counted once."""
     folder, glob = _table_stream_args(root, "weather_responses")
     out, ckpt = scratch_path(spark, "stream_outcomes"), scratch_path(spark, "stream_outcomes_ckpt")
     query, sink = pipelines.response_outcomes_stream(pipelines.response_stream(spark, folder, glob=glob), out, ckpt)

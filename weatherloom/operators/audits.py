@@ -31,7 +31,9 @@ def _keyed(raw: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Keys held by more than one row: n_rows, ids ascending, keep_id (smallest).
 
-    Keys are counted first; ids are gathered only for the repeated keys.
+    Keys are counted first (a partial aggregate); ids are gathered only for
+    the repeated keys.  The id list of a key is the output itself, so its
+    length is that key's number of stored copies.
     """
     keyed = _keyed(raw)
     repeated = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)

@@ -283,6 +283,7 @@ def description_counts(stg: DataFrame, seed: DataFrame) -> DataFrame:
 
 
 def description_counts_marts(fact: DataFrame) -> DataFrame:
+    """``description_counts`` from a published fact table."""
     return fact.groupBy("weather_description").agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct("city_id").alias("cities")
     )
@@ -311,6 +312,7 @@ def readings_enriched(stg: DataFrame, seed: DataFrame) -> DataFrame:
 
 
 def readings_enriched_marts(fact: DataFrame, dim_cities_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
+    """``readings_enriched`` from published marts."""
     rows = star_readings(fact, dim_cities_df, dim_time_df)
     return rows.select(
         "weather_id", "city_id", "city_name", "country", "timestamp", "hour", "day_of_week", "is_weekend",
