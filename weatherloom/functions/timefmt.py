@@ -22,8 +22,14 @@ def format_iso_local(ts: Column) -> Column:
     return F.regexp_replace(full, r"[.]000000$", "")
 
 
-def instant(value: str | datetime) -> Column:
-    """A TIMESTAMP_NTZ literal from text such as '2024-03-31 00:00:00'."""
+def instant(value: str | datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal from text such as '2024-03-31 00:00:00'.
+
+    ``None`` means the current time of the session (its local clock, which
+    ``configure_session`` pins to UTC), fixed once per query.
+    """
+    if value is None:
+        return F.localtimestamp()
     text = value.isoformat(sep=" ") if isinstance(value, datetime) else value
     return F.lit(text).cast("timestamp_ntz")
 

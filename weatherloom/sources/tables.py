@@ -88,3 +88,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw landing table (a file, or a folder partitioned by fetch_date)."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)
+
+
+def read_named(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read a published table or view by its logical name, e.g. ``analytics.fact_weather``."""
+    return spark.table(f"{database}.{name}")
