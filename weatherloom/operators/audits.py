@@ -77,7 +77,8 @@ def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> Data
     """
     configure_session(raw.sparkSession)
     members = F.try_variant_get(strict_variant(F.col(doc_col)), "$", "map<string,variant>")
-    objects = raw.select(members.alias("m")).where(F.col("m").isNotNull())
+    # A document that is not an object has no map; exploding NULL yields no rows.
+    objects = raw.select(members.alias("m"))
 
     def child_paths(entry: Column) -> Column:
         child_keys = F.map_keys(F.try_variant_get(entry["value"], "$", "map<string,variant>"))
