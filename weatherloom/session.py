@@ -69,20 +69,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session has cores.
-
-    Document parsing is CPU-bound.  A small Parquet file is a single row group
-    and so a single task; spreading it lets every core parse.  A large table
-    already has at least one split per core and is returned unchanged, so
-    this never adds a shuffle at scale.  Filters and column pruning still
-    reach the scan below the repartition.
+def spread_small_input(df: DataFrame, max_splits: int = 2) -> DataFrame:
+    """Spread a scan of one or two splits over the session's cores.
+
+    Document parsing is CPU-bound.  A small Parquet file is a single row
+    group and so a single task; spreading it lets every core parse, at the
+    cost of shuffling a small input.  A scan with more splits is returned
+    unchanged: each split is already bounded by
+    ``spark.sql.files.maxPartitionBytes``, and shuffling a large input only to
+    parse it on more cores costs more than it saves.  Filters and column
+    pruning still reach the scan below the repartition.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:  # partition counts are not visible from this session
         return df
-    if partitions >= cores:
+    if partitions > max_splits or partitions >= cores:
         return df
     return df.repartition(cores)
