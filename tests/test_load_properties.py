@@ -171,3 +171,25 @@ def test_strict_staging_fails_where_lenient_staging_gives_null(spark):
     assert lenient["humidity"] is None and lenient["temperature"] is None
     with pytest.raises(Exception):
         stg_weather(raw, strict=True).collect()
+
+
+def test_stored_range_does_not_depend_on_the_process_time_zone(spark, monkeypatch):
+    import time
+
+    def at(h, m=0):
+        return dt.datetime(2024, 1, 7, h, m)
+
+    batch = spark.createDataFrame([(at(10),), (at(12),)], "api_call_timestamp timestamp_ntz")
+    stored = spark.createDataFrame([(t,) for t in (at(9, 59), at(10), at(11), at(12), at(12, 1))], "api_call_timestamp timestamp_ntz")
+
+    def in_range():
+        return sorted(r[0] for r in ingest.stored_in_range(stored, batch).collect())
+
+    assert in_range() == [at(10), at(11), at(12)]
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert in_range() == [at(10), at(11), at(12)]
+    finally:
+        monkeypatch.setenv("TZ", "UTC")
+        time.tzset()
