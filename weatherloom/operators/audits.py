@@ -218,7 +218,14 @@ def temperature_percentiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
     return per_city.select("city_name", F.col("n").cast("long"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def distinct_fetch_times(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct fetch instants per exact name (HyperLogLog++)."""
+def distinct_fetch_times(raw: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """Approximate distinct fetch instants per exact name (HyperLogLog++).
+
+    ``rsd=0.007`` gives sketches of 2^15 registers (about 26 KB per group and
+    partial aggregate) with a relative standard error near 0.6%, so a 5%
+    error bound sits about 8 standard errors out and holds for every city even
+    with millions of them; small counts are nearly exact (linear counting).
+    The sketches merge map-side, so no city's instants meet in one task.
+    """
     rows = raw.where(F.col("city_name").isNotNull() & F.col("api_call_timestamp").isNotNull())
     return rows.groupBy("city_name").agg(F.approx_count_distinct("api_call_timestamp", rsd).cast("long").alias("approx_times"))
