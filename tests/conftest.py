@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .appName("weatherloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(checkpoint))
         .config("spark.sql.session.timeZone", "UTC")

@@ -57,9 +57,12 @@ def write_version(spark: SparkSession, stg: DataFrame, seed: DataFrame, version_
     return written
 
 
-def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) -> None:
+def publish(
+    spark: SparkSession, database: str, locations: Mapping[str, str], database_location: str | None = None
+) -> None:
     """Point each table name of ``database`` at its new location."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for name, location in locations.items():
         qualified = f"{database}.{name}"
         if spark.catalog.tableExists(qualified):
@@ -102,7 +105,8 @@ def refresh(
     report.write.mode("error").parquet(f"{version_path}/_quality_report")
     report = spark.read.parquet(f"{version_path}/_quality_report")
     if report.where(~F.col("passed")).limit(1).count() == 0:
-        publish(spark, database, {name: f"{version_path}/{name}" for name in MART_NAMES})
+        locations = {name: f"{version_path}/{name}" for name in MART_NAMES}
+        publish(spark, database, locations, f"{warehouse_path}/{database}.db")
     return report
 
 
