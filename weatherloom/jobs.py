@@ -322,9 +322,11 @@ def payload_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 def strict_cast_violations(spark: SparkSession, root: str) -> DataFrame:
     """Values a strict staging would refuse; the offending raw rows are quarantined."""
     raw = _raw(spark, root)
-    violations = audits.strict_cast_violations(raw)
-    path = scratch_path(spark, "cast_quarantine")
-    raw.join(violations.select("id").distinct(), "id", "left_semi").write.mode("error").parquet(path)
+    found = scratch_path(spark, "cast_violations")
+    audits.strict_cast_violations(raw).write.mode("error").parquet(found)
+    violations = spark.read.parquet(found)
+    quarantine = scratch_path(spark, "cast_quarantine")
+    raw.join(violations.select("id").distinct(), "id", "left_semi").write.mode("error").parquet(quarantine)
     return violations
 
 
