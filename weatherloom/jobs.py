@@ -399,6 +399,11 @@ def _table_stream_args(root: str, name: str) -> tuple[str, str]:
     return root, f"{name}.parquet"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_stage_weather(spark: SparkSession, root: str) -> DataFrame:
     """Staging run as a stream over the raw files; returns the staging table."""
     folder, glob = _table_stream_args(root, "weather_raw")
@@ -411,7 +416,9 @@ def stream_city_report_24h(spark: SparkSession, root: str) -> DataFrame:
     """The 24-hour city report kept current by a stream over the raw files; returns its last snapshot."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_report"), scratch_path(spark, "stream_report_ckpt")
-    query, sink = pipelines.city_report_stream(pipelines.raw_stream(spark, folder, glob=glob), _seed(spark, root), out, ckpt)
+    query, sink = pipelines.city_report_stream(
+        pipelines.raw_stream(spark, folder, glob=glob), _seed(spark, root), out, ckpt, state_partitions=_state_partitions(spark)
+    )
     _await(query)
     report = sink.read(spark)
     return report.orderBy(F.col("avg_temp_24h").desc_nulls_first(), F.col("city_name").asc())
@@ -421,7 +428,9 @@ def stream_hourly_city_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly windows per city maintained by a stream over the raw files, late rows included."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_hourly"), scratch_path(spark, "stream_hourly_ckpt")
-    query, sink = pipelines.hourly_city_counts_stream(pipelines.raw_stream(spark, folder, glob=glob), out, ckpt)
+    query, sink = pipelines.hourly_city_counts_stream(
+        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+    )
     _await(query)
     return sink.read(spark)
 
@@ -430,7 +439,9 @@ def stream_latest_reading(spark: SparkSession, root: str) -> DataFrame:
     """The newest reading per city, kept as streaming state over the raw files."""
     folder, glob = _table_stream_args(root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_latest"), scratch_path(spark, "stream_latest_ckpt")
-    query, sink = pipelines.latest_reading_stream(pipelines.raw_stream(spark, folder, glob=glob), out, ckpt)
+    query, sink = pipelines.latest_reading_stream(
+        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+    )
     _await(query)
     return sink.read(spark).select("city_name", "id", "api_call_timestamp", "temperature", "humidity")
 
@@ -439,6 +450,8 @@ def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Running outcome counts over the fetch log read as a stream, copies counted once."""
     folder, glob = _table_stream_args(root, "weather_responses")
     out, ckpt = scratch_path(spark, "stream_outcomes"), scratch_path(spark, "stream_outcomes_ckpt")
-    query, sink = pipelines.response_outcomes_stream(pipelines.response_stream(spark, folder, glob=glob), out, ckpt)
+    query, sink = pipelines.response_outcomes_stream(
+        pipelines.response_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+    )
     _await(query)
     return sink.read(spark).select("outcome", "attempts", "last_fetched_at")
