@@ -374,8 +374,14 @@ def dedupe_raw_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_city_seed(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the seed table with the curated list; returns the table."""
-    return seed_source.load_seed(spark, table_path(root, "city_seed"), scratch_path(spark, "seed"), fmt="parquet")
+    """Replace the seed table with the curated list; returns the table.
+
+    The list is loaded twice into the same table: a load replaces the
+    contents, so the table ends with each row once.
+    """
+    table = scratch_path(spark, "seed")
+    seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
+    return seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
