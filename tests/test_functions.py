@@ -168,3 +168,26 @@ def test_member_is_appended_verbatim(spark):
     assert got == ['{"a": 1.50, "a": "x","_metadata":{"k":1}}', '{"_metadata":{"k":1}}', '{ "b" : [1] ,"_metadata":{"k":1}}']
     keys = _one(spark, got, "t string", top_level_keys(F.col("t")))
     assert keys == [["_metadata", "a"], ["_metadata"], ["_metadata", "b"]]
+
+
+def test_instant_without_value_is_the_session_clock(spark):
+    from weatherloom.functions.timefmt import instant
+
+    now = spark.range(1).select(instant(None).alias("t"), instant("2024-03-31 00:00:00").alias("fixed")).first()
+    utc_now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert abs((now["t"] - utc_now).total_seconds()) < 600
+    assert now["fixed"] == dt.datetime(2024, 3, 31)
+
+
+def test_published_tables_read_by_name(spark, tmp_path):
+    import uuid
+
+    from weatherloom.plans.warehouse import publish, published_location
+    from weatherloom.sources.tables import read_named
+
+    path = str(tmp_path / "v1" / "dim")
+    spark.createDataFrame([(1, "Oslo")], "city_id bigint, city_name string").write.parquet(path)
+    database = f"db_{uuid.uuid4().hex[:8]}"
+    publish(spark, database, {"dim": path}, str(tmp_path / f"{database}.db"))
+    assert [tuple(r) for r in read_named(spark, database, "dim").collect()] == [(1, "Oslo")]
+    assert published_location(spark, database, "dim").endswith("v1/dim")
