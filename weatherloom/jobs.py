@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -360,14 +362,28 @@ def approx_distinct_fetch_times(spark: SparkSession, root: str) -> DataFrame:
     return audits.distinct_fetch_times(_raw(spark, root))
 
 
+def _replace_raw(spark: SparkSession, root: str, rebuild) -> DataFrame:
+    """Register the stored raw table under a catalog name, write its rebuilt
+    version to a new folder, and repoint the name only once that is complete."""
+    database = f"raw_{uuid.uuid4().hex[:12]}"
+    location = scratch_path(spark, f"{database}.db")
+    warehouse.publish(spark, database, {"weather_data": table_path(root, "weather_raw")}, location)
+    target = scratch_path(spark, "raw_rebuilt")
+    rebuilt = rebuild(spark, _raw(spark, root), target)
+    warehouse.publish(spark, database, {"weather_data": target}, location)
+    return rebuilt
+
+
 def rewrite_raw_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite raw partitioned by date and sorted by city and time; returns the new table."""
-    return warehouse.rewrite_raw_layout(spark, _raw(spark, root), scratch_path(spark, "raw_layout"))
+    """Rewrite raw partitioned by date and sorted by city and time; the table
+    name is repointed to the new layout once it is complete."""
+    return _replace_raw(spark, root, warehouse.rewrite_raw_layout)
 
 
 def dedupe_raw_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired raw table with one row per key (the first written)."""
-    return warehouse.repair_raw_keys(spark, _raw(spark, root), scratch_path(spark, "raw_repaired"))
+    """Repaired raw table with one row per key (the first written), put in
+    place of the old one once complete."""
+    return _replace_raw(spark, root, warehouse.repair_raw_keys)
 
 
 # --- warehouse --------------------------------------------------------------
