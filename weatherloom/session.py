@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the folder must be shared storage that every executor can
-    reach.  Only when the session names none (a local run or a test) is a
-    fresh local folder created and registered.
+    reach.  A session that names none uses a folder inside its warehouse,
+    which is shared by the same reasoning: tables are written there.
     """
     try:
         context = spark.sparkContext
@@ -44,20 +43,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
         context = None
     root = spark.conf.get("spark.checkpoint.dir", None)
     if context is not None and not root:
-        root = context.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        if context is not None and context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = context.getCheckpointDir() if context is not None else None
-    if current:
-        return current.rstrip("/")
-    root = tempfile.mkdtemp(prefix="weatherloom-")
-    if context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    else:
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
