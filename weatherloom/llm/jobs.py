@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, packing, quality, urls
-from weatherloom.llm.texts import read_table, stored
+from weatherloom.llm import html, mixing, packing, quality, sketches, urls
+from weatherloom.llm.texts import read_table, stored, whole_text
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +47,44 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and the allow-or-block verdict of every page's URL."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return urls.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "url")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, and how they react to an edit.
+
+    The edit replaces the last half of a text by the start of the next
+    document.  Its fingerprint should stay closer than that of the next
+    document itself.  Where a ``doc_id`` repeats, the next document is the
+    smallest text under the next id.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", whole_text().alias("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    ids = documents.groupBy("doc_id").agg(F.max(half).alias("wanted"))
+    links = stored(sketches.following_ids(ids), "next-documents")
+    sketched = sketches.with_sketch(documents, "text", "sketch")
+    wanted = links.select(F.col("next_id").alias("id"), F.col("doc_id").alias("before"), "wanted")
+    next_texts = (
+        sketched.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+        .select("before", F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next"))
+        .groupBy("before")
+        .agg(F.min("next").alias("next"))
+    )
+    edited = sketched.join(next_texts, F.col("doc_id").eqNullSafe(F.col("before"))).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        "sketch",
+        F.col("next.sketch").alias("next_sketch"),
+        F.concat(F.expr("left(text, length(text) - floor(length(text) / 2))"), F.substring("next.start", F.lit(1), half)).alias(
+            "edited"
+        ),
+    )
+    both = sketches.with_sketch(edited, "edited", "edited_sketch")
+    return both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.as_text("sketch").alias("fingerprint"),
+        sketches.as_text("edited_sketch").alias("edited_fingerprint"),
+        sketches.likeness("sketch", "edited_sketch").alias("near_edited"),
+        sketches.likeness("sketch", "next_sketch").alias("near_next"),
+    )
