@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, packing, quality, sketches, urls
+from weatherloom.llm import html, mixing, near_duplicates, packing, quality, sketches, urls
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -88,3 +88,9 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
         sketches.likeness("sketch", "edited_sketch").alias("near_edited"),
         sketches.likeness("sketch", "next_sketch").alias("near_next"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    documents = read_table(spark, folder, "documents")
+    return near_duplicates.duplicate_classes(documents).select("doc_id", "class_id")
