@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, near_duplicates, packing, quality, sketches, urls
+from weatherloom.llm import html, mixing, near_duplicates, packing, quality, sketches, substrings, urls
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -94,3 +94,9 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     documents = read_table(spark, folder, "documents")
     return near_duplicates.duplicate_classes(documents).select("doc_id", "class_id")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that repeat in the corpus."""
+    cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
