@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, near_duplicates, packing, quality, sketches, substrings, urls
+from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, sketches, substrings, urls
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -100,3 +100,19 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that repeat in the corpus."""
     cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, and how much of each kind."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents)
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, pii.PATTERNS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )

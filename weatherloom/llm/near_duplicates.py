@@ -194,7 +194,7 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     copies of each other.
     """
     text = whole_text()
-    texts = documents.select("doc_id", F.xxhash64(text).alias("node"), text.cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("node"), text.cast("binary").alias("text"))
     schema = "doc_id long, node long, has_words boolean, registers array<int>"
     signed = stored(texts.mapInArrow(_sign, schema), "signatures")
     different = stored(

@@ -38,5 +38,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the planner the real size, so a later join broadcasts only what is small.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
