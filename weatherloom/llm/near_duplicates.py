@@ -7,8 +7,8 @@ soon as its arrivals come later than all registers.  Two texts agree in a
 register with their probability Jaccard similarity.
 
 Texts that agree in all registers of a band meet in a bucket.  A bucket never
-lists its pairs: all members are compared with one leader, and those that are
-not similar to it meet again in smaller buckets.  Only pairs whose exact
+lists its pairs: its members are compared with a leader, and those that are not
+similar to it meet again in smaller buckets.  Only pairs whose exact
 shingle sets have a Jaccard similarity of 0.8 or more become links.  Equal
 texts are one node throughout, so large groups of copies cost nothing.
 """
@@ -16,6 +16,7 @@ texts are one node throughout, so large groups of copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,9 +115,17 @@ def _jaccard(one: str, other: str) -> Column:
 def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a, b`` between different texts that are similar enough.
 
-    ``texts`` has ``node, text`` (bytes), ``signed`` one row of ``node,
-    registers`` per different text with words.
+    ``texts`` has ``row, node, text`` (bytes), ``signed`` one row of ``node,
+    row, registers`` per different text with words; ``row`` names one carrier
+    of the text.
+
+    At first every text is compared with one leader, the smallest it meets in
+    any bucket, which settles large groups of near copies.  Then only texts
+    that a bucket's leading group has not taken in are compared with a member
+    of that group, and those that differ go on to narrower buckets until no
+    bucket is left.
     """
+
     def register(position: Column) -> Column:
         return F.get("registers", position % (BANDS * ROWS))
 
@@ -127,37 +136,56 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
         ),
     )
     entries = signed.select("node", F.explode(bands).alias("entry")).select("node", "entry.*")
-
-    def with_leader(members: DataFrame) -> DataFrame:
-        leaders = members.groupBy("band", "bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        shared = leaders.where("leader < last").drop("last")
-        return stored(members.join(shared, ["band", "bucket"]).where("node > leader"), "bucket-members")
-
-    members = with_leader(entries)
-    involved = members.select("node").union(members.select("leader")).distinct()
-    candidates = texts.join(stored(involved, "candidates"), "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(candidates.mapInArrow(_shingle_sets, "node long, shingles array<long>"), "shingle-sets")
-    links = []
-    step = 0
-    while not members.isEmpty():
-        pairs = members.select("node", "leader").distinct()
-        compared = pairs.join(sets, "node").join(
-            sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader"
-        )
-        near = stored(
-            compared.where(_jaccard("shingles", "leader_shingles") >= similarity).select("node", "leader"), "links"
+    leaders = entries.groupBy("band", "bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    shared = stored(leaders.where("leader < last").drop("last"), "shared-buckets")
+    members = stored(entries.join(shared, ["band", "bucket"]), "bucket-members")
+    involved = members.select("node").distinct().join(signed.select("node", "row"), "node").select("row")
+    candidates = texts.join(stored(involved, "candidates"), "row", "left_semi").dropDuplicates(["row"])
+    sets = stored(
+        candidates.select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>"), "shingle-sets"
+    )
+    leader_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(sets, "node").join(leader_sets, "leader")
+        return stored(compared.where(_jaccard("shingles", "leader_shingles") >= similarity).select("node", "leader"), "links")
+
+    closest = members.groupBy("node").agg(F.min("leader").alias("leader")).where("leader < node")
+    links = [similar(closest)]
+    groups = links[0].select("node", F.col("leader").alias("group"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
+    grouped = (
+        members.drop("leader")
+        .join(groups, "node", "left")
+        .withColumn("group", F.coalesce("group", "node"))
+        .join(sizes, "group", "left")
+        .withColumn("size", F.coalesce("size", F.lit(0)))
+    )
+    step = ROWS
+    while True:
+        chosen = F.max(F.struct("size", "group", F.xxhash64("node", "band").alias("draw"), "node")).alias("leading")
+        mixed = grouped.groupBy("band", "bucket").agg(chosen, F.min("group").alias("least"), F.max("group").alias("most"))
+        mixed = mixed.where("least < most").select(
+            "band", "bucket", F.col("leading.group").alias("leading_group"), F.col("leading.node").alias("leader")
         )
-        links.append(near)
-        apart = members.join(near, ["node", "leader"], "left_anti").drop("leader")
-        narrower = apart.join(signed, "node").select(
-            "node", "band", F.xxhash64("bucket", register(F.col("band") * ROWS + ROWS + step)).alias("bucket")
+        apart = stored(grouped.join(mixed, ["band", "bucket"]).where("group != leading_group"), "bucket-members")
+        if apart.isEmpty():
+            break
+        links.append(similar(apart.select("node", "leader").distinct()))
+        grouped = (
+            apart.join(links[-1], ["node", "leader"], "left_anti")
+            .join(signed, "node")
+            .select(
+                "node",
+                "group",
+                "size",
+                "band",
+                F.xxhash64("bucket", *(register(F.col("band") * ROWS + step + more) for more in (0, 1))).alias("bucket"),
+            )
         )
-        members = with_leader(narrower)
-        step += 1
-    found = texts.sparkSession.createDataFrame([], "a long, b long")
-    for near in links:
-        found = found.union(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    return found.distinct()
+        step += 2
+    found = reduce(DataFrame.union, links)
+    return found.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -195,12 +223,14 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     """
     text = whole_text()
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("node"), text.cast("binary").alias("text"))
+    row = F.xxhash64("doc_id", "node").alias("row")
     schema = "doc_id long, node long, has_words boolean, registers array<int>"
     signed = stored(texts.mapInArrow(_sign, schema), "signatures")
     different = stored(
-        signed.where("has_words").groupBy("node").agg(F.first("registers").alias("registers")), "different-texts"
+        signed.where("has_words").groupBy("node").agg(F.min(row).alias("row"), F.first("registers").alias("registers")),
+        "different-texts",
     )
-    roots = connected(similar_pairs(texts.select("node", "text"), different, similarity))
+    roots = connected(similar_pairs(texts.select(row, "node", "text"), different, similarity))
     rooted = signed.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stored(rooted, "rooted")
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
