@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.  No blanks, no NaN or Infinity.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent.  No blanks or line breaks, no NaN or Infinity.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and digits only ('3.7', '1013.5', '61%' and '' fail).
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 _PATTERNS = {"double": DECIMAL_NUMBER, "int": SIGNED_DIGITS}
 

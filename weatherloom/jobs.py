@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from weatherloom.operators import append, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
 from weatherloom.plans import ingest, models, reports, warehouse
-from weatherloom.session import configure_session, scratch_path, spread_small_input
+from weatherloom.session import configure_session, scratch_path
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
-from weatherloom.sources.tables import read_table, table_path
+from weatherloom.sources.tables import read_table, stream_location, table_path
 from weatherloom.streaming import pipelines
 
 AS_OF = reports.AS_OF
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_table(configure_session(spark), root, "weather_raw"))
+    return read_table(configure_session(spark), root, "weather_raw")
 
 
 def _seed(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +38,18 @@ def _stg(spark: SparkSession, root: str) -> DataFrame:
     return models.stg_weather(_raw(spark, root))
 
 
+def _rebuilt(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a whole new version of a mart beside the warehouse's tables and read it back.
+
+    Readers of an earlier version are not disturbed; ``refresh_warehouse``
+    decides which version carries the published name.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    version = f"{folder}/marts/{name}/v-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("error").parquet(version)
+    return spark.read.schema(rows.schema).parquet(version)
+
+
 # --- models -----------------------------------------------------------------
 
 
@@ -49,18 +61,18 @@ def stg_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_cities(spark: SparkSession, root: str) -> DataFrame:
-    """Seed rows observed at least once in staging."""
-    return models.dim_cities(_seed(spark, root), _stg(spark, root))
+    """Seed rows observed at least once in staging; rebuilds the table."""
+    return _rebuilt(spark, "dim_cities", models.dim_cities(_seed(spark, root), _stg(spark, root)))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct fetch instant with key and calendar attributes."""
-    return models.dim_time(_stg(spark, root))
+    """One row per distinct fetch instant with key and calendar attributes; rebuilds the table."""
+    return _rebuilt(spark, "dim_time", models.dim_time(_stg(spark, root)))
 
 
 def fact_weather(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged reading of a seeded city (per seed row of its name)."""
-    return models.fact_weather(_stg(spark, root), _seed(spark, root))
+    """One row per staged reading of a seeded city (per seed row of its name); rebuilds the table."""
+    return _rebuilt(spark, "fact_weather", models.fact_weather(_stg(spark, root), _seed(spark, root)))
 
 
 # --- reports ----------------------------------------------------------------
@@ -124,15 +136,9 @@ def readings_last_24h(spark: SparkSession, root: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------
 
 
-def _relations(spark: SparkSession, root: str, snapshot: bool = False) -> dict[str, DataFrame]:
+def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     stg = _stg(spark, root)
-    seed = _seed(spark, root)
-    if snapshot:
-        # Parse the documents once: every rule then reads typed columns.
-        path = scratch_path(spark, "stg_snapshot")
-        stg.write.mode("error").parquet(path)
-        stg = spark.read.parquet(path)
-    cities = models.dim_cities(seed, stg)
+    cities = models.dim_cities(_seed(spark, root), stg)
     return {
         "stg_weather": stg,
         "dim_cities": cities,
@@ -142,13 +148,8 @@ def _relations(spark: SparkSession, root: str, snapshot: bool = False) -> dict[s
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled declared rule over staging and marts; publishes nothing.
-
-    Staging is snapshotted once under the checkpoint folder so that the
-    rules, each a separate aggregate, read typed columns instead of parsing
-    the raw documents again.
-    """
-    return quality.run_checks(_relations(spark, root, snapshot=True), read_table(spark, root, "quality_rules"))
+    """Every enabled declared rule over staging and marts; writes nothing."""
+    return quality.run_checks(_relations(spark, root), read_table(spark, root, "quality_rules"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +159,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Reading keys held by more than one fact row."""
-    return quality.unique_violations(fact_weather(spark, root), "weather_id")
+    return quality.unique_violations(models.fact_weather(_stg(spark, root), _seed(spark, root)), "weather_id")
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +193,7 @@ def warehouse_smoke_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_table(configure_session(spark), root, "weather_responses"))
+    return read_table(configure_session(spark), root, "weather_responses")
 
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +254,7 @@ def load_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_table(configure_session(spark), root, "weather_envelopes"))
+    return read_table(configure_session(spark), root, "weather_envelopes")
 
 
 def envelope_to_raw_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -390,13 +391,8 @@ def dedupe_raw_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_city_seed(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the seed table with the curated list; returns the table.
-
-    The list is loaded twice into the same table: a load replaces the
-    contents, so the table ends with each row once.
-    """
+    """Replace the seed table with the curated list; returns the table."""
     table = scratch_path(spark, "seed")
-    seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
     return seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
 
 
@@ -417,18 +413,9 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _table_stream_args(root: str, name: str) -> tuple[str, str]:
-    return root, f"{name}.parquet"
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """State-store partitions for a new stream: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
-
-
 def stream_stage_weather(spark: SparkSession, root: str) -> DataFrame:
     """Staging run as a stream over the raw files; returns the staging table."""
-    folder, glob = _table_stream_args(root, "weather_raw")
+    folder, glob = stream_location(spark, root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_stg"), scratch_path(spark, "stream_stg_ckpt")
     _await(pipelines.stage_weather_stream(pipelines.raw_stream(spark, folder, glob=glob), out, ckpt))
     return spark.read.parquet(out).select(*models.STAGING_COLUMNS)
@@ -436,10 +423,10 @@ def stream_stage_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_city_report_24h(spark: SparkSession, root: str) -> DataFrame:
     """The 24-hour city report kept current by a stream over the raw files; returns its last snapshot."""
-    folder, glob = _table_stream_args(root, "weather_raw")
+    folder, glob = stream_location(spark, root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_report"), scratch_path(spark, "stream_report_ckpt")
     query, sink = pipelines.city_report_stream(
-        pipelines.raw_stream(spark, folder, glob=glob), _seed(spark, root), out, ckpt, state_partitions=_state_partitions(spark)
+        pipelines.raw_stream(spark, folder, glob=glob), _seed(spark, root), out, ckpt
     )
     _await(query)
     report = sink.read(spark)
@@ -448,10 +435,10 @@ def stream_city_report_24h(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_city_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly windows per city maintained by a stream over the raw files, late rows included."""
-    folder, glob = _table_stream_args(root, "weather_raw")
+    folder, glob = stream_location(spark, root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_hourly"), scratch_path(spark, "stream_hourly_ckpt")
     query, sink = pipelines.hourly_city_counts_stream(
-        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt
     )
     _await(query)
     return sink.read(spark)
@@ -459,10 +446,10 @@ def stream_hourly_city_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_reading(spark: SparkSession, root: str) -> DataFrame:
     """The newest reading per city, kept as streaming state over the raw files."""
-    folder, glob = _table_stream_args(root, "weather_raw")
+    folder, glob = stream_location(spark, root, "weather_raw")
     out, ckpt = scratch_path(spark, "stream_latest"), scratch_path(spark, "stream_latest_ckpt")
     query, sink = pipelines.latest_reading_stream(
-        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+        pipelines.raw_stream(spark, folder, glob=glob), out, ckpt
     )
     _await(query)
     return sink.read(spark).select("city_name", "id", "api_call_timestamp", "temperature", "humidity")
@@ -470,10 +457,10 @@ def stream_latest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Running outcome counts over the fetch log read as a stream, copies counted once."""
-    folder, glob = _table_stream_args(root, "weather_responses")
+    folder, glob = stream_location(spark, root, "weather_responses")
     out, ckpt = scratch_path(spark, "stream_outcomes"), scratch_path(spark, "stream_outcomes_ckpt")
     query, sink = pipelines.response_outcomes_stream(
-        pipelines.response_stream(spark, folder, glob=glob), out, ckpt, state_partitions=_state_partitions(spark)
+        pipelines.response_stream(spark, folder, glob=glob), out, ckpt
     )
     _await(query)
     return sink.read(spark).select("outcome", "attempts", "last_fetched_at")

@@ -45,15 +45,14 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
 def first_written(raw: DataFrame) -> DataFrame:
     """The raw rows a first-write-wins landing key keeps.
 
-    Rows with a NULL key part are all kept; per key, the smallest id.  The
-    winning ids come from a partial ``min`` aggregate and are matched back on
-    the unique id.
+    Rows with a NULL key part are all kept; per key, the smallest id.  Few
+    keys repeat, so the losing ids are found and taken out, and the rows that
+    stay are not matched with anything.
     """
-    keyed = _keyed(raw)
-    winners = keyed.groupBy(*KEY).agg(F.min("id").alias("id")).select("id")
-    kept = keyed.join(winners, "id", "left_semi")
-    unkeyed = raw.where(F.col("city_name").isNull() | F.col("api_call_timestamp").isNull())
-    return kept.unionByName(unkeyed)
+    keyed = _keyed(raw).select(*KEY, "id")
+    repeated = keyed.groupBy(*KEY).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    losers = keyed.join(repeated.where("first_id < last_id"), KEY).where("id > first_id").select("id")
+    return raw.join(losers, "id", "left_anti").select(*raw.columns)
 
 
 def late_arrivals(raw: DataFrame, min_delay_seconds: float = 3600.0) -> DataFrame:
@@ -87,11 +86,9 @@ def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> Data
             lambda key: F.concat(entry["key"], F.lit("."), key),
         )
 
-    paths = F.concat(
-        F.map_keys("m"),
-        F.flatten(F.transform(F.map_entries("m"), child_paths)),
-        F.array(F.lit(None).cast("string")),
-    )
+    found = F.concat(F.map_keys("m"), F.flatten(F.transform(F.map_entries("m"), child_paths)))
+    # A key with a dot in its name can spell a nested path; a document counts once per path.
+    paths = F.concat(F.array_distinct(found), F.array(F.lit(None).cast("string")))
     counts = objects.select(F.explode(paths).alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
     total = F.max(F.when(F.col("path").isNull(), F.col("documents"))).over(Window.partitionBy())
     return counts.select(

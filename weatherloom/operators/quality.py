@@ -46,11 +46,26 @@ def unique_violations(df: DataFrame, column: str, count_name: str = "n_records")
     return counts.where(F.col(count_name) > 1)
 
 
+def _orphan_keys(child: DataFrame, column: str, parent: DataFrame, ref_column: str) -> DataFrame:
+    """Non-NULL values of ``child.column`` that no parent row has, with their row count.
+
+    Rows are counted per value before the join, so a value shared by very
+    many rows reaches it as one row.
+    """
+    parents = parent.select(F.col(ref_column).alias(column)).where(F.col(column).isNotNull())
+    keys = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return keys.join(parents, column, "left_anti")
+
+
 def relationship_orphans(child: DataFrame, column: str, parent: DataFrame, ref_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``parent.ref_column``."""
-    parents = parent.select(F.col(ref_column).alias("__ref")).where(F.col("__ref").isNotNull())
-    keyed = child.where(F.col(column).isNotNull())
-    return keyed.join(parents, keyed[column] == parents["__ref"], "left_anti")
+    return child.join(_orphan_keys(child, column, parent, ref_column), column, "left_semi").select(*child.columns)
+
+
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, ref_column: str) -> DataFrame:
+    """One row with the number of such child rows."""
+    total = F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")
+    return _orphan_keys(child, column, parent, ref_column).agg(total)
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -91,9 +106,7 @@ def run_checks(relations: Mapping[str, DataFrame], rules: DataFrame | Iterable[M
         if kind == "unique":
             failures = _count(unique_violations(relations[model], column))
         elif kind == "relationships":
-            failures = _count(
-                relationship_orphans(relations[model], column, relations[r["ref_model"]], r["ref_column"])
-            )
+            failures = relationship_failures(relations[model], column, relations[r["ref_model"]], r["ref_column"])
         elif kind == "not_null":
             continue
         else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherloom.sources.tables import SEED_SCHEMA
@@ -22,8 +24,12 @@ def load_seed(spark: SparkSession, source_path: str, table_path: str, fmt: str =
     """Replace the seed table at ``table_path`` with the rows of ``source_path``.
 
     Rows are kept as they are: names are not trimmed, case-folded or
-    deduplicated.  Loading twice leaves the same rows.  Returns the table.
+    deduplicated.  Loading twice leaves the same rows.  The source is read and
+    converted completely before the table changes, so a seed with a bad value
+    leaves the previous table readable.  Returns the table.
     """
     rows = read_seed(spark, source_path, fmt)
-    rows.write.mode("overwrite").parquet(table_path)
+    complete = f"{table_path.rstrip('/')}-incoming-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("error").parquet(complete)
+    spark.read.schema(SEED_SCHEMA).parquet(complete).write.mode("overwrite").parquet(table_path)
     return spark.read.schema(SEED_SCHEMA).parquet(table_path)

@@ -80,6 +80,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream table ``name`` from, and a file name filter.
+
+    A table that is a folder is streamed itself, with all its files and date
+    folders.  Spark streams folders only, so a table that is a single file is
+    streamed from its parent, filtered to that file.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(location).isDirectory():
+        return table_path(root, name), None
+    return root, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
