@@ -80,7 +80,8 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFram
                 within = windows ^ mix(text.astype(np.uint64), 7)
                 order = np.argsort(within)
                 again = order[1:][within[order][1:] == within[order][:-1]]
-                chosen = np.concatenate([runs, again, again])  # a repeat within a text counts by itself
+                repeating = runs[np.unique(np.searchsorted(runs, again, side="right") - 1)]
+                chosen = np.concatenate([runs, repeating])  # a repeat within a text counts by itself
                 owners = rows[start : start + len(texts)][text[chosen]]
                 start += len(texts)
                 yield pa.RecordBatch.from_arrays(
