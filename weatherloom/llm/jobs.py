@@ -62,21 +62,28 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids = documents.groupBy("doc_id").agg(F.max(half).alias("wanted"))
     links = stored(sketches.following_ids(ids), "next-documents")
     sketched = sketches.with_sketch(documents, "text", "sketch")
-    wanted = links.select(F.col("next_id").alias("id"), F.col("doc_id").alias("before"), "wanted")
+    before = links.select(F.col("next_id").alias("id"), F.col("doc_id").alias("before"), "wanted")
+    linked = sketched.join(before, F.col("doc_id").eqNullSafe(F.col("id")))
     next_texts = (
-        sketched.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("before", F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next"))
-        .groupBy("before")
+        linked.select(
+            F.col("before").alias("own_id"), F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next")
+        )
+        .groupBy("own_id")
         .agg(F.min("next").alias("next"))
     )
-    edited = sketched.join(next_texts, F.col("doc_id").eqNullSafe(F.col("before"))).select(
+    own = linked.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
+        F.expr("left(text, length(text) - floor(length(text) / 2))").alias("first_half"),
+        "sketch",
+    )
+    missing = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = own.join(next_texts, F.col("doc_id").eqNullSafe(F.col("own_id"))).select(
+        "doc_id",
+        "n_chars",
         "sketch",
         F.col("next.sketch").alias("next_sketch"),
-        F.concat(F.expr("left(text, length(text) - floor(length(text) / 2))"), F.substring("next.start", F.lit(1), half)).alias(
-            "edited"
-        ),
+        F.concat("first_half", F.substring("next.start", F.lit(1), missing)).alias("edited"),
     )
     both = sketches.with_sketch(edited, "edited", "edited_sketch")
     return both.select(
