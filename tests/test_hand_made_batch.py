@@ -19,10 +19,10 @@ from weatherloom.sources.tables import read_raw
 def loaded(spark, tmp_path_factory):
     base = tmp_path_factory.mktemp("batch")
     raw_path = str(base / "raw")
-    ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
+    raw_table = ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
     log = fx.responses(spark)
-    first = ingest.ingest_responses(spark, log, raw_path, str(base / "load1")).collect()
-    replay = ingest.ingest_responses(spark, log, raw_path, str(base / "load2")).collect()
+    first = ingest.ingest_responses(spark, log, raw_table, str(base / "load1")).collect()
+    replay = ingest.ingest_responses(spark, log, raw_table, str(base / "load2")).collect()
     return {"raw_path": raw_path, "first": first, "replay": replay, "base": base}
 
 

@@ -14,7 +14,7 @@ from compare import data_root
 from weatherloom.plans import ingest, reports
 from weatherloom.plans.models import stg_weather
 from weatherloom.sources.raw_table import ensure_raw_table
-from weatherloom.sources.tables import RESPONSES_SCHEMA, read_raw, read_table
+from weatherloom.sources.tables import RESPONSES_SCHEMA, read_table
 
 BASE = dt.datetime(2024, 2, 1)
 
@@ -74,16 +74,15 @@ def _accepted(r) -> bool:
 def test_ingest_matches_brute_force(spark, tmp_path, seed):
     rows = _made_up_log(seed)
     log = spark.createDataFrame(rows, RESPONSES_SCHEMA)
-    raw_path = str(tmp_path / "raw")
-    ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
+    raw_table = ensure_raw_table(spark, str(tmp_path / "raw"), database=f"raw_{uuid.uuid4().hex[:8]}")
     # One key is already stored.
     first_ok = next(r for r in rows if r[4] == 200 and _accepted(r) and len(r[2]) <= 100)
     prestored = spark.createDataFrame(
         [(7, first_ok[2], "{}", first_ok[7], first_ok[7], "weatherstack", first_ok[7].date())],
-        read_raw(spark, raw_path).schema,
+        spark.table(raw_table).schema,
     )
-    prestored.write.mode("append").partitionBy("fetch_date").parquet(raw_path)
-    stored = ingest.ingest_responses(spark, log, raw_path, str(tmp_path / "work")).collect()
+    prestored.write.insertInto(raw_table)
+    stored = ingest.ingest_responses(spark, log, raw_table, str(tmp_path / "work")).collect()
     expected = _expected(rows, {(first_ok[2], first_ok[7])})
     got_keys = sorted((r["city_name"], r["api_call_timestamp"]) for r in stored)
     want_keys = sorted((next(x for x in rows if x[0] == rid)[2], next(x for x in rows if x[0] == rid)[7]) for rid in expected)
@@ -96,7 +95,7 @@ def test_ingest_matches_brute_force(spark, tmp_path, seed):
         winners[(r[2], r[7])] = rid
     by_id = sorted(stored, key=lambda r: r["id"])
     assert [order[winners[(r["city_name"], r["api_call_timestamp"])]] for r in by_id] == sorted(order.values())
-    assert ingest.ingest_responses(spark, log, raw_path, str(tmp_path / "again")).count() == 0
+    assert ingest.ingest_responses(spark, log, raw_table, str(tmp_path / "again")).count() == 0
 
 
 def test_split_load_equals_one_load(spark, tmp_path):
@@ -109,10 +108,9 @@ def test_split_load_equals_one_load(spark, tmp_path):
     second_half = lines.where(~lines.batch_file.isin(list(early)))
 
     def fresh_raw(name):
-        path = str(tmp_path / name)
-        ensure_raw_table(spark, path, database=f"raw_{uuid.uuid4().hex[:8]}")
-        stored.write.mode("append").partitionBy("fetch_date").parquet(path)
-        return path
+        table = ensure_raw_table(spark, str(tmp_path / name), database=f"raw_{uuid.uuid4().hex[:8]}")
+        stored.write.insertInto(table)
+        return table
 
     once = fresh_raw("once")
     ingest.load_envelopes(spark, lines, once, str(tmp_path / "w_once"))
@@ -120,8 +118,8 @@ def test_split_load_equals_one_load(spark, tmp_path):
     ingest.load_envelopes(spark, first_half, split, str(tmp_path / "w_a"))
     ingest.load_envelopes(spark, second_half, split, str(tmp_path / "w_b"))
     cols = ["city_name", "api_call_timestamp", "api_response", "ingestion_timestamp", "source", "fetch_date"]
-    a = sorted(map(tuple, read_raw(spark, once).select(*cols).collect()), key=str)
-    b = sorted(map(tuple, read_raw(spark, split).select(*cols).collect()), key=str)
+    a = sorted(map(tuple, spark.table(once).select(*cols).collect()), key=str)
+    b = sorted(map(tuple, spark.table(split).select(*cols).collect()), key=str)
     assert a == b
 
 
@@ -142,10 +140,9 @@ def test_reports_do_not_depend_on_shuffle_width(spark):
 
 
 def test_empty_and_all_failing_logs_load_nothing(spark, tmp_path):
-    raw_path = str(tmp_path / "raw")
-    ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
+    raw_table = ensure_raw_table(spark, str(tmp_path / "raw"), database=f"raw_{uuid.uuid4().hex[:8]}")
     empty = spark.createDataFrame([], RESPONSES_SCHEMA)
-    assert ingest.ingest_responses(spark, empty, raw_path, str(tmp_path / "w1")).count() == 0
+    assert ingest.ingest_responses(spark, empty, raw_table, str(tmp_path / "w1")).count() == 0
     # Made-up failures: a timeout with a key in the URL, an HTTP error, a non-object body.
     failing = spark.createDataFrame(
         [
@@ -155,11 +152,11 @@ def test_empty_and_all_failing_logs_load_nothing(spark, tmp_path):
         ],
         RESPONSES_SCHEMA,
     )
-    assert ingest.ingest_responses(spark, failing, raw_path, str(tmp_path / "w2")).count() == 0
+    assert ingest.ingest_responses(spark, failing, raw_table, str(tmp_path / "w2")).count() == 0
     quarantine = spark.read.parquet(str(tmp_path / "w2" / "quarantine")).collect()
     assert sorted(r["outcome"] for r in quarantine) == ["http_error", "not_object", "transport_error"]
     assert all("ak_made_up" not in (r["reason"] or "") for r in quarantine)
-    assert read_raw(spark, raw_path).count() == 0
+    assert spark.table(raw_table).count() == 0
 
 
 def test_strict_staging_fails_where_lenient_staging_gives_null(spark):

@@ -14,7 +14,7 @@ from weatherloom.plans import ingest
 from weatherloom.sources.envelopes import read_envelope_file_stream, read_envelope_files
 from weatherloom.sources.raw_table import ensure_raw_table
 from weatherloom.sources.seed import load_seed
-from weatherloom.sources.tables import ENVELOPE_FILES_SCHEMA, read_raw
+from weatherloom.sources.tables import ENVELOPE_FILES_SCHEMA
 from weatherloom.streaming import pipelines
 
 
@@ -52,8 +52,7 @@ def _doc(city: str, fetched: str) -> str:
 def test_json_lines_stream_loads_files_in_arrival_order(spark, tmp_path):
     incoming = tmp_path / "incoming"
     incoming.mkdir()
-    raw_path = str(tmp_path / "raw")
-    ensure_raw_table(spark, raw_path, database=f"raw_{uuid.uuid4().hex[:8]}")
+    raw_table = ensure_raw_table(spark, str(tmp_path / "raw"), database=f"raw_{uuid.uuid4().hex[:8]}")
     files = [
         ("a.jsonl", [_doc("Oslo", "2024-01-07T09:00:00"), _doc("Bergen", "2024-01-07T09:00:00")], dt.datetime(2024, 1, 7, 10)),
         ("b.jsonl", [_doc("Oslo", "2024-01-07T09:00:00"), _doc("Oslo", "2024-01-07T10:00:00")], dt.datetime(2024, 1, 7, 11)),
@@ -62,10 +61,11 @@ def test_json_lines_stream_loads_files_in_arrival_order(spark, tmp_path):
     work, ckpt = str(tmp_path / "work"), str(tmp_path / "ckpt")
     for name, lines, landed in files:
         _write_file(str(incoming), name, lines, landed)
-        query, loader = pipelines.ingest_envelope_stream(read_envelope_file_stream(spark, str(incoming), 1), raw_path, work, ckpt)
+        query, loader = pipelines.ingest_envelope_stream(read_envelope_file_stream(spark, str(incoming), 1), raw_table, work, ckpt)
         query.awaitTermination()
         assert query.exception() is None
-    stored = loader.stored_rows(spark, 0).collect()
+        loader.load(spark)
+    stored = loader.stored_rows(spark).collect()
     got = sorted((os.path.basename(r["batch_file"]), r["line_no"], r["city_name"]) for r in stored)
     assert got == [("a.jsonl", 1, "Oslo"), ("a.jsonl", 2, "Bergen"), ("b.jsonl", 2, "Oslo")]
     by_arrival = sorted(stored, key=lambda r: (os.path.basename(r["batch_file"]), r["line_no"]))
@@ -73,8 +73,8 @@ def test_json_lines_stream_loads_files_in_arrival_order(spark, tmp_path):
     # The batch reader of the same files gives the same lines and arrival times.
     lines = read_envelope_files(spark, str(incoming))
     assert lines.schema == ENVELOPE_FILES_SCHEMA or [f.name for f in lines.schema] == [f.name for f in ENVELOPE_FILES_SCHEMA]
-    planned = ingest.plan_envelope_load(lines, read_raw(spark, raw_path).where(F.lit(False)), 0)
+    planned = ingest.plan_envelope_load(lines, spark.table(raw_table).where(F.lit(False)), 0)
     assert sorted((os.path.basename(r["batch_file"]), r["line_no"]) for r in planned.collect()) == [
         ("a.jsonl", 1), ("a.jsonl", 2), ("b.jsonl", 2)
     ]
-    assert max_id(read_raw(spark, raw_path)) == max(r["id"] for r in stored)
+    assert max_id(spark.table(raw_table)) == max(r["id"] for r in stored)

@@ -17,12 +17,12 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and digits only ('3.7', '1013.5', '61%' and '' fail).
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
-_PATTERNS = {"double": DECIMAL_NUMBER, "int": SIGNED_DIGITS}
+PATTERNS = {"double": DECIMAL_NUMBER, "int": SIGNED_DIGITS}
 
 
 def convertible(text: Column, sql_type: str) -> Column:
     """True when ``text`` converts to ``sql_type`` ('double' or 'int'); NULL for NULL."""
-    return text.rlike(_PATTERNS[sql_type]) & text.try_cast(sql_type).isNotNull()
+    return text.rlike(PATTERNS[sql_type]) & text.try_cast(sql_type).isNotNull()
 
 
 def to_number(text: Column, sql_type: str, strict: bool = False) -> Column:
@@ -31,7 +31,7 @@ def to_number(text: Column, sql_type: str, strict: bool = False) -> Column:
     Lenient: NULL when the text is missing or does not convert.
     Strict: raise on present text that does not convert.
     """
-    value = F.when(text.rlike(_PATTERNS[sql_type]), text.try_cast(sql_type))
+    value = F.when(text.rlike(PATTERNS[sql_type]), text.try_cast(sql_type))
     if not strict:
         return value
     return F.when(

@@ -3,8 +3,8 @@
 Each function takes a session and the folder holding the stored tables
 (``weather_raw``, ``weather_responses``, ``weather_envelopes``, ``city_seed``,
 ``quality_rules`` as ``<name>.parquet``) and returns a DataFrame.  Jobs that
-write (loads, rebuilds, streams) write under the session's checkpoint folder
-and return what they wrote, read back.
+write return what they wrote, read back: lasting tables lie in the warehouse,
+everything else under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from weatherloom.operators import append, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
 from weatherloom.plans import ingest, models, reports, warehouse
-from weatherloom.session import configure_session, scratch_path
+from weatherloom.session import configure_session, scratch_path, table_path_in_warehouse
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
-from weatherloom.sources.tables import read_table, stream_location, table_path
+from weatherloom.sources.tables import path_relation, read_table, stream_location, table_path
 from weatherloom.streaming import pipelines
 
 AS_OF = reports.AS_OF
@@ -44,8 +44,7 @@ def _rebuilt(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     Readers of an earlier version are not disturbed; ``refresh_warehouse``
     decides which version carries the published name.
     """
-    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    version = f"{folder}/marts/{name}/v-{uuid.uuid4().hex[:12]}"
+    version = table_path_in_warehouse(spark, f"marts/{name}/v")
     rows.write.mode("error").parquet(version)
     return spark.read.schema(rows.schema).parquet(version)
 
@@ -55,9 +54,7 @@ def _rebuilt(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 
 def stg_weather(spark: SparkSession, root: str) -> DataFrame:
     """Typed staging of the raw table, exposed as the view ``stg_weather``."""
-    stg = _stg(spark, root)
-    stg.createOrReplaceTempView("stg_weather")
-    return spark.table("stg_weather")
+    return warehouse.staging_view(configure_session(spark), path_relation(table_path(root, "weather_raw")))
 
 
 def dim_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -243,10 +240,10 @@ def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per run: responses, extracted, offered and inserted counts of an ingest."""
-    # The classified log is checkpointed: both the plan and the counts read it.
-    log = ingest.classify_log(_responses(spark, root)).checkpoint()
+    # The outcomes are checkpointed, without the bodies: both the plan and the counts read them.
+    log = ingest.classify_log(_responses(spark, root)).drop("body", "reason").checkpoint()
     stored = _raw(spark, root)
-    planned = ingest.plan_response_ingest(log, stored, append.max_id(stored), classified=True)
+    planned = ingest.response_winners(log, stored, append.max_id(stored))
     return ingest.run_metrics(log, planned, classified=True)
 
 
@@ -280,9 +277,9 @@ def unstored_envelope_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids a load of the hand-off files would give the rows it stores."""
-    parsed = ingest.envelope_rows(_envelopes(spark, root)).checkpoint()
+    parsed = ingest.envelope_rows(_envelopes(spark, root)).drop("line").checkpoint()
     stored = _raw(spark, root)
-    planned = ingest.plan_envelope_load(parsed, stored, append.max_id(stored), parsed=True)
+    planned = ingest.envelope_winners(parsed, stored, append.max_id(stored))
     return planned.select("batch_file", "line_no", "id")
 
 
@@ -367,9 +364,9 @@ def _replace_raw(spark: SparkSession, root: str, rebuild) -> DataFrame:
     """Register the stored raw table under a catalog name, write its rebuilt
     version to a new folder, and repoint the name only once that is complete."""
     database = f"raw_{uuid.uuid4().hex[:12]}"
-    location = scratch_path(spark, f"{database}.db")
+    location = table_path_in_warehouse(spark, f"{database}.db")
     warehouse.publish(spark, database, {"weather_data": table_path(root, "weather_raw")}, location)
-    target = scratch_path(spark, "raw_rebuilt")
+    target = table_path_in_warehouse(spark, "raw_rebuilt")
     rebuilt = rebuild(spark, _raw(spark, root), target)
     warehouse.publish(spark, database, {"weather_data": target}, location)
     return rebuilt
@@ -392,13 +389,13 @@ def dedupe_raw_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def load_city_seed(spark: SparkSession, root: str) -> DataFrame:
     """Replace the seed table with the curated list; returns the table."""
-    table = scratch_path(spark, "seed")
+    table = table_path_in_warehouse(spark, "seed")
     return seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Seed load, staging view, mart rebuild, quality gate, publication."""
-    base = scratch_path(spark, "warehouse")
+    base = table_path_in_warehouse(spark, "refreshed")
     seed = seed_source.load_seed(spark, table_path(root, "city_seed"), f"{base}/seed", fmt="parquet")
     rules = read_table(spark, root, "quality_rules")
     return warehouse.refresh(spark, table_path(root, "weather_raw"), seed, rules, base)

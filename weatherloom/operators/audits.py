@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from weatherloom.functions.casts import convertible, to_double, to_int
 from weatherloom.functions.documents import leaf, parse_text_leaves, strict_variant, text_leaf_schema
 from weatherloom.functions.timefmt import instant, seconds_between
 from weatherloom.plans.models import NUMERIC_FIELDS, STAGING_DOC_SCHEMA
-from weatherloom.session import configure_session
+from weatherloom.session import configure_session, register_checkpoints
 
 KEY = ["city_name", "api_call_timestamp"]
 
@@ -71,10 +71,10 @@ def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> Data
     members (a non-object document gives no map, a repeated key appears
     once), its key paths are built with higher-order functions and exploded
     together with one NULL marker per document, and a partial aggregate
-    counts them.  The marker's count is the number of object documents; a
-    window over the few aggregated paths turns counts into shares.
+    counts them.  The marker's count is the number of object documents, by
+    which the stored counts are then divided.
     """
-    configure_session(raw.sparkSession)
+    register_checkpoints(configure_session(raw.sparkSession))
     members = F.try_variant_get(strict_variant(F.col(doc_col)), "$", "map<string,variant>")
     # A document that is not an object has no map; exploding NULL yields no rows.
     objects = raw.select(members.alias("m"))
@@ -90,9 +90,10 @@ def payload_key_inventory(raw: DataFrame, doc_col: str = "api_response") -> Data
     # A key with a dot in its name can spell a nested path; a document counts once per path.
     paths = F.concat(F.array_distinct(found), F.array(F.lit(None).cast("string")))
     counts = objects.select(F.explode(paths).alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
-    total = F.max(F.when(F.col("path").isNull(), F.col("documents"))).over(Window.partitionBy())
+    counts = counts.checkpoint()
+    total = counts.where(F.col("path").isNull()).agg(F.max("documents")).first()[0]
     return counts.select(
-        "path", F.col("documents").cast("long"), (F.col("documents") / total).alias("share")
+        "path", F.col("documents").cast("long"), (F.col("documents") / F.lit(total)).alias("share")
     ).where(F.col("path").isNotNull())
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.calendar import calendar_columns
-from weatherloom.functions.casts import to_number
+from weatherloom.functions.casts import PATTERNS, to_number
 from weatherloom.functions.documents import first_element, leaf, parse_text_leaves, text_leaf_schema
 from weatherloom.functions.keys import reading_key, time_key
 
@@ -117,6 +117,27 @@ def stg_weather(raw: DataFrame, strict: bool = False, doc_col: str = "api_respon
     )
 
 
+def staging_query(relation: str) -> str:
+    """``stg_weather`` over a named relation as SQL text, for views.
+
+    A view made from a DataFrame keeps the files it saw; one made from text
+    looks its table up again in every query.
+    """
+
+    def field(name: str, path: str, kind: str) -> str:
+        text = f"doc.{path}"
+        if kind in PATTERNS:
+            text = f"CASE WHEN {text} RLIKE r'{PATTERNS[kind]}' THEN try_cast({text} AS {kind}) END"
+        elif kind == "first":
+            text = f"get({text}, 0)"
+        return f"{text} AS {name}"
+
+    times = [f"CAST({name} AS TIMESTAMP_NTZ) AS {name}" for name in ("api_call_timestamp", "ingestion_timestamp")]
+    columns = ["id", "city_name", *times, *(field(*entry) for entry in STAGING_FIELDS)]
+    parsed = f"SELECT *, from_json(api_response, '{STAGING_DOC_SCHEMA.simpleString()}') AS doc FROM {relation}"
+    return f"SELECT {', '.join(columns)} FROM ({parsed})"
+
+
 def dim_cities(seed: DataFrame, stg: DataFrame) -> DataFrame:
     """Seed rows whose exact name was observed at least once in staging."""
     observed = stg.select("city_name").where(F.col("city_name").isNotNull()).distinct()

@@ -25,14 +25,17 @@ from weatherloom.operators.quality import run_checks
 from weatherloom.plans import models, reports
 from weatherloom.session import configure_session
 from weatherloom.sources.layout import write_partitioned
-from weatherloom.sources.tables import RAW_COLUMNS, RAW_SCHEMA, read_raw
+from weatherloom.sources.tables import RAW_COLUMNS, RAW_SCHEMA, path_relation, read_raw
 
 MART_NAMES = ["dim_cities", "dim_time", "fact_weather"]
 
 
-def staging_view(spark: SparkSession, raw_path: str, name: str = "stg_weather") -> DataFrame:
-    """Expose staging as a temporary view over the current raw rows."""
-    models.stg_weather(read_raw(spark, raw_path)).createOrReplaceTempView(name)
+def staging_view(spark: SparkSession, relation: str, name: str = "stg_weather") -> DataFrame:
+    """Expose staging as a temporary view that always shows the current raw rows.
+
+    ``relation`` is the raw table's name, or its folder as ``path_relation`` gives it.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {models.staging_query(relation)}")
     return spark.table(name)
 
 
@@ -97,7 +100,7 @@ def refresh(
     and the same report.
     """
     configure_session(spark)
-    staging_view(spark, raw_path)
+    staging_view(spark, path_relation(raw_path))
     version_path = f"{warehouse_path}/marts/v-{uuid.uuid4().hex[:12]}"
     stg = models.stg_weather(read_raw(spark, raw_path))
     written = write_version(spark, stg, seed, version_path)

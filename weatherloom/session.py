@@ -30,8 +30,8 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def register_checkpoints(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, which ``checkpoint()`` then uses too.
 
     On a cluster the folder must be shared storage that every executor can
     reach.  A session that names none uses a folder inside its warehouse,
@@ -57,4 +57,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Jobs that must write intermediate tables (to cut lineage or to stage a
     batch before an append) write them here.  The folder does not exist yet.
     """
-    return f"{_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{register_checkpoints(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_path_in_warehouse(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path in the warehouse, for tables that outlive their job."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

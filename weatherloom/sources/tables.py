@@ -80,6 +80,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_relation(path: str) -> str:
+    """A Parquet table at ``path`` as SQL text names it; its files are listed anew by every query."""
+    return f"parquet.`{path}`"
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose writing job was completed, by name."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(found.getPath().getParent().toString() for found in files.globStatus(marker) or [])
+
+
 def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """The folder to stream table ``name`` from, and a file name filter.
 
