@@ -62,23 +62,27 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids = documents.groupBy("doc_id").agg(F.max(half).alias("wanted"))
     links = stored(sketches.following_ids(ids), "next-documents")
     sketched = sketches.with_sketch(documents, "text", "sketch")
-    before = links.select(F.col("next_id").alias("id"), F.col("doc_id").alias("before"), "wanted")
-    linked = sketched.join(before, F.col("doc_id").eqNullSafe(F.col("id")))
+    # Ids are joined as structs: a null id then equals a null id, and every step deals rows out alike.
+    before = links.select(
+        F.struct(F.col("next_id").alias("doc_id")).alias("key"), F.struct("doc_id").alias("own_key"), "wanted"
+    )
+    linked = sketched.withColumn("key", F.struct("doc_id")).join(before, "key")
     next_texts = (
         linked.select(
-            F.col("before").alias("own_id"), F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next")
+            F.col("own_key").alias("key"), F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next")
         )
-        .groupBy("own_id")
+        .groupBy("key")
         .agg(F.min("next").alias("next"))
     )
     own = linked.select(
+        "key",
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.expr("left(text, length(text) - floor(length(text) / 2))").alias("first_half"),
         "sketch",
     )
     missing = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = own.join(next_texts, F.col("doc_id").eqNullSafe(F.col("own_id"))).select(
+    edited = own.join(next_texts, "key").select(
         "doc_id",
         "n_chars",
         "sketch",
