@@ -152,6 +152,16 @@ def test_fingerprints_of_edited_texts(spark, data_dir):
         assert got[doc_id] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("n_ids", [0, 1, 2, 150])
+def test_every_document_meets_the_next_id(spark, n_ids):
+    ids = [None, *(i * i - 50 for i in range(n_ids))][:n_ids]
+    rows = [(i, f"{copy} of {i}") for i in ids for copy in range(1 + (i or 3) % 3)]
+    linked = sketches.with_next_document(spark.createDataFrame(rows, "doc_id long, text string"))
+    following = dict(zip(ids, ids[1:] + ids[:1]))
+    got = sorted((row["text"], row["next"]["text"]) for row in linked.collect())
+    assert got == sorted((text, f"0 of {following[i]}") for i, text in rows)
+
+
 def test_quality_votes_agree_with_labels(spark, data_dir):
     judged = jobs.judge_quality(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")

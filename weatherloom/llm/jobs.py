@@ -58,36 +58,14 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     smallest text under the next id.
     """
     documents = read_table(spark, folder, "documents").select("doc_id", whole_text().alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    ids = documents.groupBy("doc_id").agg(F.max(half).alias("wanted"))
-    links = stored(sketches.following_ids(ids), "next-documents")
-    sketched = sketches.with_sketch(documents, "text", "sketch")
-    # Ids are joined as structs: a null id then equals a null id, and every step deals rows out alike.
-    before = links.select(
-        F.struct(F.col("next_id").alias("doc_id")).alias("key"), F.struct("doc_id").alias("own_key"), "wanted"
-    )
-    linked = sketched.withColumn("key", F.struct("doc_id")).join(before, "key")
-    next_texts = (
-        linked.select(
-            F.col("own_key").alias("key"), F.struct(F.expr("left(text, wanted)").alias("start"), "sketch").alias("next")
-        )
-        .groupBy("key")
-        .agg(F.min("next").alias("next"))
-    )
-    own = linked.select(
-        "key",
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.expr("left(text, length(text) - floor(length(text) / 2))").alias("first_half"),
-        "sketch",
-    )
-    missing = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = own.join(next_texts, "key").select(
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = sketches.with_next_document(documents).select(
         "doc_id",
-        "n_chars",
+        n_chars.cast("long").alias("n_chars"),
         "sketch",
         F.col("next.sketch").alias("next_sketch"),
-        F.concat("first_half", F.substring("next.start", F.lit(1), missing)).alias("edited"),
+        F.concat(F.left("text", n_chars - half), F.left("next.text", half)).alias("edited"),
     )
     both = sketches.with_sketch(edited, "edited", "edited_sketch")
     return both.select(

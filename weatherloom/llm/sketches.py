@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherloom.llm.texts import stored, whole_text, words
+from weatherloom.llm.texts import whole_text, words
 
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 1 / 8
@@ -59,19 +59,53 @@ def as_text(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda one: F.lpad(F.hex(one), 16, "0")), "")
 
 
-def following_ids(ids: DataFrame) -> DataFrame:
-    """For every ``doc_id`` the next larger one as ``next_id``; the first follows the last.
+def _id_ranges(documents: DataFrame) -> tuple[list[int], int | None]:
+    """First ids of ranges with about as many documents each, and the first id of all (null before any other).
 
-    ``ids`` has one row per ``doc_id``; other columns pass through.  The ids
-    are dealt out by range, so each task orders its own range and only the
-    first id of each range is compared across tasks.
+    There are a few ranges per shuffle partition, so their number follows the
+    width of the shuffle, not the corpus.
     """
-    ranged = stored(ids.repartitionByRange("doc_id").withColumn("_range", F.spark_partition_id()), "id-ranges")
-    by_range = Window.orderBy("_range")
-    first_ids = ranged.groupBy("_range").agg(F.min(F.struct("doc_id")).alias("first"))
-    next_first = F.coalesce(F.lead("first").over(by_range), F.first("first").over(by_range))
-    heads = first_ids.select("_range", next_first.alias("_next_first"))
-    following = F.lead(F.struct("doc_id")).over(Window.partitionBy("_range").orderBy("doc_id"))
-    linked = ranged.withColumn("_following", following).join(heads, "_range")
-    next_id = F.coalesce("_following", "_next_first")["doc_id"]
-    return linked.withColumn("next_id", next_id).drop("_range", "_following", "_next_first")
+    n_ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [part / n_ranges for part in range(1, n_ranges)]
+    found = documents.agg(
+        F.min(F.struct("doc_id")).alias("least"), F.percentile_approx("doc_id", shares, max(10_000, 10 * n_ranges)).alias("starts")
+    ).first()
+    first_id = found["least"]["doc_id"] if found["least"] else None
+    return sorted(set(found["starts"] or ()) - {first_id}), first_id
+
+
+def with_next_document(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, sketch`` and ``next``, the ``text`` and ``sketch`` under the next larger ``doc_id``.
+
+    The first id follows the last.  Where an id repeats, its smallest text is
+    the next one.  Every text is shuffled once, to the range of its id; the
+    first document of a range also goes to the range before it.
+    """
+    starts, first_id = _id_ranges(documents)
+    known = F.array(*map(F.lit, starts)).cast("array<long>")
+    halvings = F.array(*(F.lit(2**power) for power in reversed(range(len(starts).bit_length() or 1))))
+
+    def narrow(at: Column, step: Column) -> Column:  # binary search for the number of starts up to the id
+        return F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
+
+    def place(id_range: Column, visits: bool) -> Column:
+        return F.struct(id_range.cast("int").alias("id_range"), F.lit(visits).alias("visits"))
+
+    ranged = documents.withColumn("_range", F.aggregate(halvings, F.lit(0), narrow))
+    starts_range = F.get(known, F.greatest(F.col("_range") - 1, F.lit(0))) == F.col("doc_id")
+    places = F.array(
+        place(F.col("_range"), False),
+        F.when(starts_range, place(F.col("_range") - 1, True)),
+        F.when(F.col("doc_id").eqNullSafe(F.lit(first_id)), place(F.lit(len(starts)), True)),
+    )
+    dealt = ranged.select("doc_id", "text", F.explode(F.filter(places, lambda one: one.isNotNull())).alias("at"))
+    sketched = with_sketch(dealt.select("doc_id", "text", "at.*").repartition("id_range"), "text", "sketch")
+
+    from_last = Window.partitionBy("id_range").orderBy(F.desc("visits"), F.desc_nulls_last("doc_id"), F.desc("text"))
+    own_id = F.struct("visits", "doc_id")
+    ends_id = ~F.lead(own_id).over(from_last).eqNullSafe(own_id)
+    smallest = F.when(F.col("_ends_id"), F.struct("text", "sketch"))
+    larger = from_last.rowsBetween(Window.unboundedPreceding, -1)
+    following = F.last(smallest, ignorenulls=True).over(larger)
+    linked = sketched.withColumn("_ends_id", ends_id).withColumn("next", following)
+    return linked.where("not visits").select("doc_id", "text", "sketch", "next")
