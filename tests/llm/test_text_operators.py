@@ -62,6 +62,22 @@ def test_similar_pairs_match_exact_jaccard(spark):
     assert got == dict(enumerate(root))
 
 
+def test_links_in_a_crowd_of_similar_texts_are_found(spark):
+    # made-up texts on one template: 0.77 alike, and every tenth has a partner that is 0.8 to 0.82 alike
+    template, texts = prose(300, 400).split(), []
+    for i in range(2200):
+        words = template + [f"own{i}x{k}" for k in range(59)]
+        if i >= 2000:
+            words[-59:-47 + i % 4] = [f"own{10 * (i - 2000)}x{k}" for k in range(12 + i % 4)]
+        texts.append(" ".join(words))
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    alike = [len(sets[i] & sets[10 * (i - 2000)]) / len(sets[i] | sets[10 * (i - 2000)]) for i in range(2000, 2200)]
+    assert len(sets[1] & sets[2]) < 0.78 * len(sets[1] | sets[2]) and 0.8 <= min(alike) and max(alike) < 0.83
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["class_id"] for row in near_duplicates.duplicate_classes(rows).collect()}
+    assert got == {i: i if i < 2000 else 10 * (i - 2000) for i in range(2200)}
+
+
 def test_repeated_windows_are_removed_word_by_word(documents):
     rows = [(row["doc_id"], (row["text"] or "").split()) for row in documents.collect()]
     counts = Counter(tuple(words[i : i + 35]) for _, words in rows for i in range(len(words) - 34))

@@ -8,9 +8,11 @@ register with their probability Jaccard similarity.
 
 Texts that agree in all registers of a band meet in a bucket.  A bucket never
 lists its pairs: its members are compared with a leader, and those that are not
-similar to it meet again in smaller buckets.  Only pairs whose exact
-shingle sets have a Jaccard similarity of 0.8 or more become links.  Equal
-texts are one node throughout, so large groups of copies cost nothing.
+similar to it meet again in smaller buckets.  Texts of one bucket that this
+leaves in different groups go through an exact search by shared rare shingles.
+Only pairs whose exact shingle sets have a Jaccard similarity of 0.8 or more
+become links.  Equal texts are one node throughout, so large groups of copies
+cost nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from weatherloom.llm.texts import stored, whole_text
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+COUNTERS = 1 << 18
+ENTRIES_PER_SALT = 2000
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +127,9 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
     any bucket, which settles large groups of near copies.  Then only texts
     that a bucket's leading group has not taken in are compared with a member
     of that group, and those that differ go on to narrower buckets until no
-    bucket is left.
+    bucket is left.  A text may be similar to another member than the one it
+    was compared with, so ``pairs_apart`` then searches all buckets that still
+    hold several groups.
     """
 
     def register(position: Column) -> Column:
@@ -184,8 +190,74 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
             )
         )
         step += 2
-    found = reduce(DataFrame.union, links)
-    return found.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
+
+    def found() -> DataFrame:
+        both = reduce(DataFrame.union, links)
+        return both.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
+
+    rooted = members.drop("leader").join(connected(found()), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("band", "bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    several = several.where("least < most").select("band", "bucket")
+    apart = stored(rooted.join(several, ["band", "bucket"], "left_semi").select("node", "root").distinct(), "texts-apart")
+    links.append(similar(pairs_apart(sets.join(apart, "node"), similarity)))
+    return found()
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        counts += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+
+def pairs_apart(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Every pair ``node, leader`` with different ``root`` that can be similar enough.
+
+    ``sets`` has ``node, root, shingles``.  All sets are sorted alike, rare
+    shingles first.  The first shingle that two similar sets share then stands
+    near the start of both, so only the starts are joined.  How often a shingle
+    occurs is counted roughly; that affects the number of pairs to compare, but
+    loses none.
+
+    Under a shingle, members of its largest group are never paired with each
+    other, and a shingle with many members is spread over several keys.
+    """
+    counted = sets.select("shingles").mapInArrow(_count_shingles, "counter long, n long")
+    totals = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, dtype=np.int64)
+    frequency[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, shingles in zip(batch["node"], batch["root"], batch["shingles"]):
+                values = shingles.values.to_numpy()
+                often = frequency[values & (COUNTERS - 1)]
+                size = len(values)
+                # a little generous, so that rounding never shortens a start
+                place = np.lexsort((values, often))[: int(size * (1 - similarity) + 1e-6) + 1]
+                shared = np.flatnonzero(often[place] > 1)
+                columns = [np.full(len(shared), v) for v in (node.as_py(), root.as_py(), size)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (*columns, size - shared, values[place[shared]])], names=names
+                )
+
+    names = ["node", "root", "size", "left", "shingle"]
+    entries = stored(sets.select("node", "root", "shingles").mapInArrow(starts, ", ".join(f"{n} long" for n in names)), "set-starts")
+    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("shingle").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("n_groups"), F.sum("n").alias("n")
+    )
+    salts = F.ceil(F.col("n") / ENTRIES_PER_SALT).alias("salts")
+    mixed = entries.join(largest.where("n_groups > 1").select("shingle", "largest", salts), "shingle")
+    others = mixed.withColumn("salt", F.pmod(F.xxhash64("node"), "salts")).select(
+        "shingle", "salt", *(F.col(name).alias(f"other_{name}") for name in names[:4])
+    )
+    outside = mixed.where("root != largest").withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)))
+    common = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    possible = (F.col("root") != F.col("other_root")) & (F.least("left", "other_left") >= common)
+    pairs = outside.join(others, ["shingle", "salt"]).where(possible)
+    return pairs.select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("leader")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
