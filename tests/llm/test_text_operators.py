@@ -222,6 +222,15 @@ def test_url_rules_and_mined_rules(spark):
     assert verdicts["http://b.net/q"] == ("net/", "block") and verdicts[None] == (None, "allow")
 
 
+def test_small_unwanted_sites_are_blocked_in_a_large_table(spark):
+    # made-up hosts
+    rows = [(i, f"https://a{i}-casino-bonus.example.org/en/{i}") for i in range(12)]
+    rows += [(20, "https://my-bonus.example.com/en/1"), (21, "https://warez.example.com/en/1")]
+    rows += [(100 + i, f"http://site{i % 50}.example.{('org', 'com')[i % 2]}/en/{i}") for i in range(15000)]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"))
+    assert {row["page_id"] for row in judged.where("verdict = 'block'").collect()} == {*range(12), 20, 21}
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     # made-up chat turns
     chosen = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "why?"), (3, "assistant", "because")]

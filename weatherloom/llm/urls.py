@@ -1,11 +1,13 @@
 """URL filtering by hand-written rules and mined association rules.
 
-Hand-written rules decide first.  For the other URLs, FP-growth mines which
-combinations of URL tokens go with a blocked label; combinations with enough
-support and confidence block a URL that holds all their tokens.
-
-A URL has a fixed number of token slots (see ``url_tokens``), so one very
-common URL cannot make the number of combinations explode.
+Hand-written rules decide first, then the words that label a host as unwanted.
+For the other URLs, tokens that go with that label are mined, and FP-growth
+finds the combinations that do; those with enough support and confidence block
+a URL that holds all their tokens.
+
+Only the fixed number of token slots of a URL (see ``url_tokens``) is combined,
+and the words of its host count singly, so one very common URL cannot make the
+number of combinations explode.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ HAND_RULES = (
 # Words between the dots and dashes of a host name that label a site as unwanted.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "warez")
 
-BLOCKED = "label=block"
+WORD = "word="
 
 
 def with_host_and_path(urls: DataFrame, column: str = "url") -> DataFrame:
@@ -55,11 +57,16 @@ def hand_rule(rules: Sequence[tuple[str, str]] = HAND_RULES) -> tuple[Column, Co
     return rule, verdict
 
 
+def host_words() -> Column:
+    return F.split("host", r"[.\-_]+")
+
+
 def url_tokens() -> Column:
-    """The tokens of ``host`` and ``path``: one for each slot that the URL fills.
+    """The tokens of ``host`` and ``path``: one for each slot that the URL fills, and the words of the host.
 
     Slots are the top-level domain, the domain, the name before it, all deeper
-    names together, the first folder and the file ending.
+    names together, the first folder and the file ending.  Words stand between
+    dots and dashes; small sites share them.
     """
     names = F.reverse(F.split(F.col("host"), r"\."))
     slots = {
@@ -71,43 +78,60 @@ def url_tokens() -> Column:
         "ending": F.regexp_extract("path", r"\.([A-Za-z0-9]+)\z", 1),
     }
     tokens = F.array(*(F.when(value != "", F.concat(F.lit(f"{slot}="), value)) for slot, value in slots.items()))
-    return F.filter(tokens, lambda token: token.isNotNull())
+    words = F.filter(F.array_distinct(host_words()), lambda word: word != "")
+    return F.concat(
+        F.filter(tokens, lambda token: token.isNotNull()), F.transform(words, lambda word: F.concat(F.lit(WORD), word))
+    )
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_count: int = 5, min_confidence: float = 0.9
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_count: int = 5, min_confidence: float = 0.9) -> DataFrame:
     """Token combinations that go with a blocked label.
 
     ``labelled`` has ``tokens`` and a boolean ``blocked``.  A combination needs
-    ``min_support`` of the rows, and ``min_count`` rows in a small table.
-    Returns ``antecedent``, ``confidence``, ``support`` and ``key``, the rarest
-    token, under which the rule is found.  A combination that only adds a token
-    to another rule is left out.
+    ``min_count`` blocked rows, however large the table is.  Returns
+    ``antecedent``, ``confidence`` and ``key``, the rarest token, under which
+    the rule is found.  A combination that only adds a token to another rule is
+    left out, so tokens that are rules by themselves are not combined.
     """
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat("tokens", label).alias("items"))
-    n_baskets = baskets.count()
-    support = min(1.0, max(min_support, min_count / max(1, n_baskets)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    sets = stored(
+        labelled.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")), "url-token-sets"
+    )
+    entries = sets.select("tokens", "n", "n_blocked", F.explode("tokens").alias("token"))
+    seen = entries.groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
+    seen = stored(seen.where(F.col("n_blocked") >= min_count), "url-tokens")
+    confidence = F.col("n_blocked") / F.col("n")
+    alone = seen.where(confidence >= min_confidence).select(
+        F.array("token").alias("antecedent"), confidence.alias("confidence"), F.col("token").alias("key")
+    )
+    unsure = seen.where((confidence < min_confidence) & ~F.startswith("token", F.lit(WORD))).select("token", F.col("n").alias("freq"))
+    baskets = stored(
+        entries.where("n_blocked > 0")
+        .join(unsure, "token")
+        .groupBy("tokens", "n_blocked")
+        .agg(F.collect_set("token").alias("items"))
+        .select("items", F.explode(F.sequence(F.lit(1).cast("long"), "n_blocked")).alias("row")),
+        "url-baskets",
+    )
+    support = min(1.0, (min_count - 0.5) / max(1, baskets.count()))  # half a row less, so that rounding loses none
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.where(F.size("items") > 1)
+    frequent = frequent.select(F.array_sort("items").alias("antecedent"), F.col("freq").alias("n_blocked"))
+    keys = (
+        frequent.select("antecedent", "n_blocked", F.explode("antecedent").alias("token"))
+        .join(unsure, "token")
+        .groupBy("antecedent", "n_blocked")
+        .agg(F.min(F.struct("freq", "token"))["token"].alias("key"))
+    )
+    keys = stored(keys, "url-combinations")
+    holding = entries.drop("n_blocked").join(keys, F.col("token") == F.col("key"))
+    holding = holding.where(F.size(F.array_except("antecedent", "tokens")) == 0)
+    combined = holding.groupBy("antecedent", "key", "n_blocked").agg(F.sum("n").alias("n"))
     rules = stored(
-        model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
-            F.array_sort("antecedent").alias("antecedent"), "confidence", "support"
-        ),
-        "url-rules",
+        combined.where(confidence >= min_confidence).select("antecedent", confidence.alias("confidence"), "key"), "url-rules"
     )
     one_less = F.transform("antecedent", lambda token: F.array_except("antecedent", F.array(token)))
     longer = rules.select("antecedent", F.explode(one_less).alias("shorter"))
     redundant = longer.join(rules.select(F.col("antecedent").alias("shorter")), "shorter", "left_semi")
-    kept = rules.join(redundant.select("antecedent").distinct(), "antecedent", "left_anti")
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    keys = (
-        kept.select("antecedent", F.explode("antecedent").alias("token"))
-        .join(frequency, "token")
-        .groupBy("antecedent")
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("key"))
-    )
-    return kept.join(keys, "antecedent")
+    return alone.union(rules.join(redundant.select("antecedent").distinct(), "antecedent", "left_anti"))
 
 
 def blocked_token_sets(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -126,16 +150,17 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
-    Labels come from the words of the host name.  A null URL, or one without a
+    Labels come from the words of the host name; a labelled URL is blocked
+    however rare its site is, unless a rule allows it.  A null URL, or one without a
     scheme, has no tokens, and is allowed unless a rule fits.
     """
     rule, verdict = hand_rule(rules)
     read = with_host_and_path(urls, column).withColumn("_tokens", url_tokens())
-    is_unwanted = F.arrays_overlap(F.split("host", r"[.\-_]+"), F.array(*map(F.lit, unwanted)))
+    is_unwanted = F.arrays_overlap(host_words(), F.array(*map(F.lit, unwanted)))
     token_sets = read.select(F.col("_tokens").alias("tokens"), is_unwanted.alias("blocked"))
     mined = mine_rules(token_sets)
     blocked = stored(blocked_token_sets(token_sets, mined), "blocked-urls").withColumn("_mined", F.lit("block"))
     judged = read.join(blocked, F.col("_tokens") == F.col("tokens"), "left")
     return judged.withColumns(
-        {"rule": rule, "verdict": F.coalesce(verdict, F.col("_mined"), F.lit("allow"))}
+        {"rule": rule, "verdict": F.coalesce(verdict, F.when(is_unwanted, "block"), F.col("_mined"), F.lit("allow"))}
     ).drop("_tokens", "tokens", "_mined")
