@@ -107,7 +107,6 @@ def test_packing_is_gapless_and_complete(documents):
 
 def test_words_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoder, draw = WordEncoder(vocabulary_path()), random.Random(1)
     pieces = list("ab'sé1٣ \n\t\x1c\x85　中!<|>😀  ") + ["<|endoftext|>", " the", "  "]
     for _ in range(3000):

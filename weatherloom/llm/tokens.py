@@ -13,6 +13,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Cutting before a single blank never cuts a token, unless that blank stands between others.
 INNER_BLANK = re.compile(r"\s \s")
+# Stands for one token wherever it occurs in a text.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 REMEMBERED_WORDS = 400_000
 
 
@@ -39,6 +41,9 @@ class WordEncoder(dict):
         return b"".join(token.to_bytes(4, "little") for token in self._encoding.encode_ordinary(text))
 
     def encode(self, text: str) -> bytes:
+        return END_OF_TEXT_ID.to_bytes(4, "little").join(map(self._encode_part, text.split(END_OF_TEXT)))
+
+    def _encode_part(self, text: str) -> bytes:
         if not text:
             return b""
         if INNER_BLANK.search(text):
