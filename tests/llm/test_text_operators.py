@@ -147,6 +147,18 @@ def test_a_name_beside_one_address_is_generalised(spark):
     assert all("[TERM] writes from [EMAIL]" in row["clean"] for row in cleaned)
 
 
+def test_a_name_in_a_constant_signature_is_generalised(spark):
+    # made-up person, company and address
+    signature = f"Zebulon Quill, director at home. {prose(999, 30)} zeb@mail.example"
+    rows = [(i, f"{prose(i, 40)}\n{signature}") for i in range(8)]
+    rows += [(100 + i, f"{prose(200 + i, 30)} the director writes from home {prose(999, 30)}") for i in range(60)]
+    rows += [(200 + i, f"Quentin writes to one@mail.example {prose(7, 20)}") for i in range(9)]  # copies of one text
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    cleaned = {row["doc_id"]: row["clean"] for row in found.withColumn("clean", pii.without_spans()).collect()}
+    assert all("[TERM] [TERM], director at home." in cleaned[i] for i in range(8))
+    assert all("Quentin writes" in cleaned[200 + i] for i in range(9))
+
+
 def test_sketches_merge_and_contain(spark):
     part, rest = prose(8, 600), prose(9, 4000)
     rows = spark.createDataFrame([(part, f"{part} {rest}", None)], "part string, whole string, none string")

@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  The corpus then tells which words reveal them: a word that keeps
-standing next to one address, in differing contexts, and hardly occurs without
-it, identifies its owner as well as the address does.  The measure is the share
+occurring in different texts with one address, and hardly occurs without it,
+identifies its owner as well as the address does.  The measure is the share
 of the address's information that the word carries; words above a threshold
 are generalised like the address itself.
 """
@@ -28,8 +28,7 @@ KINDS = (*PATTERNS, "term")
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{3,}+"
 
-CONTEXT_CHARACTERS = 80
-LEAST_CONTEXTS = 3
+LEAST_DOCUMENTS = 3
 INFORMATION_SHARE = 0.9
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
@@ -105,47 +104,43 @@ def _terms(text: Column) -> Column:
 
 
 def revealing_terms(
-    documents: DataFrame, least_contexts: int = LEAST_CONTEXTS, information_share: float = INFORMATION_SHARE
+    documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, information_share: float = INFORMATION_SHARE
 ) -> DataFrame:
     """Terms of the corpus that reveal a protected value: ``term, entity, share``.
 
-    ``documents`` has ``text`` and ``base_spans``.  Copies and near copies of a
-    passage are mostly one context, so they are no evidence that a word belongs
-    to an address.
+    ``documents`` has ``text`` and ``base_spans``.  A term and a value go
+    together in every text that holds both, wherever they stand in it.  Equal
+    texts count once.
     """
-    mentions = documents.where(F.size("base_spans") > 0).select("text", F.explode("base_spans").alias("span"))
-    entity = F.concat("span.kind", F.lit(":"), F.lower(F.regexp_replace("span.value", r"[\x20()-]", "")))
-    before = F.substring("text", F.greatest(F.col("span.start") - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least("span.start", F.lit(CONTEXT_CHARACTERS)))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARACTERS))
-    whole_words = F.concat_ws(
-        " ",
-        F.when(F.col("span.start") > CONTEXT_CHARACTERS, F.regexp_replace(before, r"\A\p{L}+", "")).otherwise(before),
-        F.when(F.length(after) == CONTEXT_CHARACTERS, F.regexp_replace(after, r"\p{L}++\z", "")).otherwise(after),
-    )
-    contexts = stored(mentions.select(entity.alias("entity"), _terms(whole_words).alias("terms")), "pii-contexts")
-    others = F.filter("terms", lambda other: other != F.col("term"))
-    context = F.array_min(F.transform(others, lambda other: F.xxhash64(other)))  # near copies mostly agree in it
-    together = (
-        contexts.select("entity", "terms", F.explode("terms").alias("term"))
-        .select("entity", "term", context.alias("context"))
-        .groupBy("entity", "term", "context")
-        .agg(F.count("*").alias("mentions"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("mentions").alias("together"))
-        .where(F.col("contexts") >= least_contexts)
-    )
-    n_mentions = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    candidates = stored(together.join(n_mentions, "entity"), "pii-candidates")
-    wanted = stored(candidates.select("term").distinct(), "pii-terms")
-    occurrences = documents.select(F.explode(_terms(F.col("text"))).alias("term"))
-    frequency = occurrences.join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    n_documents = documents.count()
-    surprise = -F.log2(F.least(F.col("n_entity") / F.lit(float(max(2, n_documents))), F.lit(0.5)))
-    missing = -F.log2(F.least(F.col("together") / F.col("n_term"), F.lit(1.0)))
-    share = 1 - missing / surprise
-    return candidates.join(frequency, "term").select("term", "entity", share.alias("share")).where(
-        F.col("share") >= information_share
+    entities = F.array_distinct(
+        F.transform(
+            "base_spans",
+            lambda span: F.concat(span["kind"], F.lit(":"), F.lower(F.regexp_replace(span["value"], r"[\x20()-]", ""))),
+        )
     )
+    read = documents.select(F.xxhash64("text").alias("key"), entities.alias("entities"), _terms(F.col("text")).alias("terms"))
+    different = stored(read.dropDuplicates(["key"]), "pii-documents")
+    n_documents = float(max(2, different.count()))
+
+    def frequent(name: str, values: str, count: str) -> DataFrame:
+        counted = different.select(F.explode(values).alias(name)).groupBy(name).agg(F.count("*").alias(count))
+        return counted.where(F.col(count) >= least_documents)
+
+    mentions = different.where(F.size("entities") > 0)
+    values = mentions.select("key", F.explode("entities").alias("entity")).join(frequent("entity", "entities", "n_entity"), "entity")
+    values = stored(values, "pii-values")
+    holders = mentions.join(values.select("key").distinct(), "key", "left_semi").select("key", F.explode("terms").alias("term"))
+    terms = holders.join(frequent("term", "terms", "n_term"), "term")
+    surprise = -F.log2(F.least(F.col("n_entity") / F.lit(n_documents), F.lit(0.5)))
+
+    def share(together: str) -> Column:
+        return 1 + F.log2(F.least(F.col(together) / F.col("n_term"), F.lit(1.0))) / surprise
+
+    # A term in too many texts cannot reach the share even if it stands in all texts of the value.
+    pairs = values.join(terms, "key").where(share("n_entity") >= information_share)
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("together"))
+    together = together.where(F.col("together") >= least_documents)
+    return together.select("term", "entity", share("together").alias("share")).where(F.col("share") >= information_share)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
