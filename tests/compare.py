@@ -63,6 +63,22 @@ def assert_same(spark_df, sql: str, root: str, ordered: bool = False, digits: in
     return len(got)
 
 
+def assert_close(spark_df, sql: str, root: str, key: int = 1, tolerance: float = 1e-9) -> int:
+    """Assert equal columns and rows, found by their first ``key`` columns; DOUBLE values may differ by ``tolerance``."""
+    cols, expected = duck_rows(sql, root)
+    assert list(spark_df.columns) == cols
+    wanted = {row[:key]: row for row in expected}
+    got = [tuple(r) for r in spark_df.collect()]
+    assert len(got) == len(expected) == len(wanted)
+    for row in got:
+        for left, right in zip(row, wanted[row[:key]], strict=True):
+            if isinstance(left, float) and isinstance(right, float):
+                assert abs(left - right) <= tolerance, (row, wanted[row[:key]])
+            else:
+                assert left == right, (row, wanted[row[:key]])
+    return len(got)
+
+
 def _diff(left, right) -> str:
     lc, rc = Counter(left), Counter(right)
     only_left = list((lc - rc).elements())[:5]

@@ -7,7 +7,7 @@ from compare import assert_same, data_root
 
 from weatherloom import jobs
 from weatherloom.operators import audits_sql, envelopes_sql, responses_sql
-from weatherloom.plans import models_sql
+from weatherloom.plans import history_sql, models_sql
 
 CASES = {
     "stg_weather": models_sql.STG_WEATHER_SQL,
@@ -31,6 +31,9 @@ CASES = {
     "warehouse_smoke_check": models_sql.WAREHOUSE_SMOKE_CHECK_SQL,
     "quality_suite": models_sql.QUALITY_SUITE_SQL,
     "refresh_warehouse": models_sql.QUALITY_SUITE_SQL,
+    "stale_periods": history_sql.STALE_PERIODS_SQL,
+    "city_dashboard": history_sql.CITY_DASHBOARD_SQL,
+    "restated_daily_reports": history_sql.RESTATED_DAILY_REPORTS_SQL,
     "classify_responses": responses_sql.CLASSIFY_RESPONSES_SQL,
     "rejected_responses": responses_sql.REJECTED_RESPONSES_SQL,
     "response_summary": responses_sql.RESPONSE_SUMMARY_SQL,

@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.operators import append, audits, quality, responses, search
+from weatherloom.operators import anomalies, append, attribution, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
-from weatherloom.plans import ingest, models, reports, warehouse
+from weatherloom.plans import dashboard, ingest, models, reports, warehouse
 from weatherloom.session import configure_session, scratch_path, table_path_in_warehouse
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
@@ -130,6 +130,26 @@ def readings_last_24h(spark: SparkSession, root: str) -> DataFrame:
     return reports.readings_since(_stg(spark, root), AS_OF, 24)
 
 
+def restated_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Daily city reports that late data changed: as they stood at the end of the day, and now."""
+    return reports.restated_daily_reports(_stg(spark, root), _seed(spark, root))
+
+
+def city_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per observed city: latest conditions, change since the day before, last 24 hours, freshness."""
+    return dashboard.city_dashboard(_stg(spark, root), _seed(spark, root), AS_OF)
+
+
+def temperature_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each temperature against the preceding seven days of its city."""
+    return anomalies.temperature_anomaly_scores(_stg(spark, root))
+
+
+def attribute_repeated_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading of a seeded name with the one seed city nearest to its coordinates."""
+    return attribution.attribute_repeated_cities(_stg(spark, root), _seed(spark, root))
+
+
 # --- quality ----------------------------------------------------------------
 
 
@@ -181,6 +201,11 @@ def city_freshness(spark: SparkSession, root: str) -> DataFrame:
     return quality.freshness_by_key(_seed(spark, root), _raw(spark, root), "city_name", "api_call_timestamp", AS_OF)
 
 
+def stale_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a seeded city's newest reading was two hours old or older."""
+    return quality.stale_periods(_seed(spark, root), _raw(spark, root), "city_name", "api_call_timestamp", AS_OF)
+
+
 def warehouse_smoke_check(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of staging, the marts and the 24-hour report."""
     return warehouse.smoke_check(warehouse.report_relations(_stg(spark, root), _seed(spark, root)))

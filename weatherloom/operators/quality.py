@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.timefmt import instant, seconds_between
@@ -180,3 +180,37 @@ def freshness_by_key(
         age.alias("age_seconds"),
         freshness_status(age, max_age_seconds).alias("status"),
     )
+
+
+def stale_periods(
+    keys: DataFrame,
+    df: DataFrame,
+    key_col: str,
+    ts_col: str,
+    as_of: str | datetime,
+    max_age_seconds: int = FRESH_SECONDS,
+) -> DataFrame:
+    """Every period before ``as_of`` in which a key's newest time was ``max_age_seconds`` old or older.
+
+    Times that share a slot of that length cannot be so far apart, so each key
+    and slot is reduced to its first and last time (a partial aggregate) and
+    only those neighbours are compared.  A key brings at most one row per slot
+    to the comparison, however many rows it has.
+    """
+    until = instant(as_of)
+    wanted = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
+    seen = df.select(key_col, F.col(ts_col).alias("at")).where(F.col("at") <= until)
+    slot = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at")) / max_age_seconds)
+    slots = seen.groupBy(key_col, slot.alias("slot")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy(key_col).orderBy("slot"))
+    gaps = slots.join(wanted, key_col, "left_semi").select(key_col, F.col("last").alias("last_run"), following.alias("next_run"))
+    stale_from = F.col("last_run") + F.make_dt_interval(secs=F.lit(max_age_seconds))
+    stale_until = F.coalesce(F.col("next_run"), until)
+    return gaps.where(stale_until > stale_from).select(
+        key_col,
+        "last_run",
+        stale_from.alias("stale_from"),
+        stale_until.alias("stale_until"),
+        (F.timestamp_diff("MICROSECOND", stale_from, stale_until) / 3.6e9).alias("stale_hours"),
+        F.col("next_run").isNotNull().alias("ended"),
+    )

@@ -176,6 +176,45 @@ def daily_city_report(summary_source) -> DataFrame:
     )
 
 
+def restated_daily_reports(stg: DataFrame, seed: DataFrame) -> DataFrame:
+    """Daily reports that late data changed: as they stood at midnight, and now.
+
+    A reading is late when it was stored at or after the midnight that ends
+    its day, or nobody knows when.  Both versions of a day come from one pass;
+    days without late readings are left out.
+    """
+    rows = stg.where(F.col("api_call_timestamp").isNotNull() & F.col("city_name").isNotNull())
+    day = F.to_date("api_call_timestamp")
+    in_time = F.coalesce(F.col("ingestion_timestamp") < F.date_add(day, 1).cast("timestamp_ntz"), F.lit(False))
+    temp, early = F.col("temperature"), F.when(in_time, F.col("temperature"))
+    days = rows.groupBy("city_name", day.alias("reading_date")).agg(
+        F.count_if(in_time).alias("first_readings"),
+        F.count(F.lit(1)).alias("final_readings"),
+        *[
+            total(value).alias(f"{version}_{name}")
+            for version, value in (("first", early), ("final", temp))
+            for name, total in (("sum", F.sum), ("temps", F.count), ("max_temp", F.max))
+        ],
+    )
+    changed = days.where(F.col("first_readings") < F.col("final_readings")).join(name_multiplicity(seed), "city_name")
+    m = F.col("seed_rows")
+
+    def mean(version: str) -> Column:
+        average = F.try_divide(F.col(f"{version}_sum") * m, F.col(f"{version}_temps") * m)
+        return round_half_away(average, 2).alias(f"{version}_avg_temp")
+
+    return changed.select(
+        "city_name",
+        "reading_date",
+        (F.col("first_readings") * m).alias("first_readings"),
+        (F.col("final_readings") * m).alias("final_readings"),
+        mean("first"),
+        mean("final"),
+        "first_max_temp",
+        "final_max_temp",
+    )
+
+
 def city_reading_stats(summary_source) -> DataFrame:
     """All-time per city: readings, readings with a temperature, unrounded mean,
     extremes and first and last reading times."""
