@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,13 +50,13 @@ def test_an_indented_document_stays_one_line(spark, tmp_path):
 
 
 def test_a_failed_seed_load_keeps_the_previous_seed(spark, data_dir, tmp_path):
-    table = f"{tmp_path}/seed"
-    before = load_seed(spark, f"{data_dir}/sf0.001/city_seed.parquet", table, fmt="parquet").count()
+    table = f"seeds_{uuid.uuid4().hex[:8]}.cities"
+    before = load_seed(spark, f"{data_dir}/sf0.001/city_seed.parquet", table, str(tmp_path), fmt="parquet").count()
     bad = tmp_path / "bad.csv"
     bad.write_text("city_id,city_name,country,latitude,longitude\nnot a number,X,XX,1,2\n")
     with pytest.raises(Exception):
-        load_seed(spark, str(bad), table).count()
-    assert spark.read.parquet(table).count() == before
+        load_seed(spark, str(bad), table, str(tmp_path)).count()
+    assert spark.table(table).count() == before
 
 
 def test_a_dotted_key_counts_once_per_document(spark):

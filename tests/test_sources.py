@@ -21,9 +21,10 @@ from weatherloom.streaming import pipelines
 def test_csv_seed_is_replaced_not_appended(spark, tmp_path):
     csv = tmp_path / "cities.csv"
     csv.write_text("city_id,city_name,country,latitude,longitude\n1,London ,UK,51.5,-0.12\n2,london,UK,,\n3,London ,UK,1.0,2.0\n")
-    table = str(tmp_path / "seed")
-    first = load_seed(spark, str(csv), table).collect()
-    second = load_seed(spark, str(csv), table).collect()
+    table = f"seeds_{uuid.uuid4().hex[:8]}.cities"
+    first = load_seed(spark, str(csv), table, str(tmp_path)).collect()
+    second = load_seed(spark, str(csv), table, str(tmp_path)).collect()
+    assert spark.table(table).count() == 3
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert sorted(r["city_name"] for r in second) == ["London ", "London ", "london"]
     assert [r["latitude"] for r in second if r["city_id"] == 2] == [None]
@@ -33,7 +34,7 @@ def test_csv_seed_value_that_does_not_fit_fails(spark, tmp_path):
     csv = tmp_path / "bad.csv"
     csv.write_text("city_id,city_name,country,latitude,longitude\nseven,Oslo,NO,59.9,10.7\n")
     with pytest.raises(Exception):
-        load_seed(spark, str(csv), str(tmp_path / "seed"))
+        load_seed(spark, str(csv), f"seeds_{uuid.uuid4().hex[:8]}.cities", str(tmp_path))
 
 
 def _write_file(folder, name, lines, landed: dt.datetime):

@@ -14,16 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherloom.functions.timefmt import instant
 from weatherloom.operators import anomalies, append, attribution, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
 from weatherloom.plans import dashboard, ingest, models, reports, warehouse
-from weatherloom.session import configure_session, scratch_path, table_path_in_warehouse
+from weatherloom.session import configure_session, register_checkpoints, scratch_path, table_path_in_warehouse
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
 from weatherloom.sources.tables import path_relation, read_table, stream_location, table_path
 from weatherloom.streaming import pipelines
 
 AS_OF = reports.AS_OF
+SEED_TABLE = "seeds.city_seed"
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +167,12 @@ def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled declared rule over staging and marts; writes nothing."""
-    return quality.run_checks(_relations(spark, root), read_table(spark, root, "quality_rules"))
+    """Every enabled declared rule over staging and marts; publishes nothing."""
+    # The typed rows are kept for the run: each rule reads them, none parses the documents again.
+    register_checkpoints(spark)
+    stg = _stg(spark, root).checkpoint()
+    relations = {"stg_weather": stg, **warehouse.build_marts(stg, _seed(spark, root))}
+    return quality.run_checks(relations, read_table(spark, root, "quality_rules"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -412,18 +418,30 @@ def dedupe_raw_keys(spark: SparkSession, root: str) -> DataFrame:
 # --- warehouse --------------------------------------------------------------
 
 
+def _load_seed(spark: SparkSession, root: str) -> DataFrame:
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/city_seed"
+    return seed_source.load_seed(configure_session(spark), table_path(root, "city_seed"), SEED_TABLE, folder, fmt="parquet")
+
+
 def load_city_seed(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the seed table with the curated list; returns the table."""
-    table = table_path_in_warehouse(spark, "seed")
-    return seed_source.load_seed(spark, table_path(root, "city_seed"), table, fmt="parquet")
+    """Replace the seed table ``seeds.city_seed`` with the curated list; returns the table."""
+    return _load_seed(spark, root)
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Seed load, staging view, mart rebuild, quality gate, publication."""
-    base = table_path_in_warehouse(spark, "refreshed")
-    seed = seed_source.load_seed(spark, table_path(root, "city_seed"), f"{base}/seed", fmt="parquet")
+    seed = _load_seed(spark, root)
     rules = read_table(spark, root, "quality_rules")
-    return warehouse.refresh(spark, table_path(root, "weather_raw"), seed, rules, base)
+    return warehouse.refresh(spark, table_path(root, "weather_raw"), seed, rules, table_path_in_warehouse(spark, "refreshed"))
+
+
+def refresh_publish_history(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh a week ago under key rules only, then today's under every rule: what readers see after each."""
+    raw, rules = _raw(spark, root), read_table(spark, root, "quality_rules")
+    last_week = raw.where(F.col("ingestion_timestamp") < instant("2024-03-24 00:00:00"))
+    refreshes = [(last_week, rules.where(F.col("rule") == "relationships")), (raw, rules)]
+    base = table_path_in_warehouse(spark, "history")
+    return warehouse.publish_history(spark, refreshes, _load_seed(spark, root), base, f"history_{uuid.uuid4().hex[:12]}")
 
 
 # --- streaming --------------------------------------------------------------

@@ -3,19 +3,16 @@
 A refresh reads the raw table once into a staging snapshot, builds the three
 marts from that snapshot (so the fact's keys and the dimensions agree by
 construction), writes them into a new version folder, runs every enabled
-quality rule against the written tables and only then points the published
-table names at the new version.  When a rule fails the names keep pointing at
-the previous version, so readers never see marts that failed their checks.
-
-Each table name switches separately: a reader running during the switch can
-briefly see mixed versions.  Stronger isolation needs a transactional table
-format.
+quality rule against the written tables and only then shows the new version to
+readers, all three marts at the same moment.  When a rule fails they keep the
+previous version, so nobody sees marts that failed their checks.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +22,15 @@ from weatherloom.operators.quality import run_checks
 from weatherloom.plans import models, reports
 from weatherloom.session import configure_session
 from weatherloom.sources.layout import write_partitioned
+from weatherloom.sources.published import publish, publish_together, published_location
 from weatherloom.sources.tables import RAW_COLUMNS, RAW_SCHEMA, path_relation, read_raw
 
+__all__ = ["publish", "published_location", "rebuild", "refresh"]
+
 MART_NAMES = ["dim_cities", "dim_time", "fact_weather"]
+HISTORY_SCHEMA = (
+    "refresh INT, model STRING, built_rows BIGINT, failed_rules BIGINT, published_refresh INT, published_rows BIGINT"
+)
 
 
 def staging_view(spark: SparkSession, relation: str, name: str = "stg_weather") -> DataFrame:
@@ -60,28 +63,33 @@ def write_version(spark: SparkSession, stg: DataFrame, seed: DataFrame, version_
     return written
 
 
-def publish(
-    spark: SparkSession, database: str, locations: Mapping[str, str], database_location: str | None = None
-) -> None:
-    """Point each table name of ``database`` at its new location."""
-    where = f" LOCATION '{database_location}'" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    for name, location in locations.items():
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+class Refreshed(NamedTuple):
+    """What one refresh built: the written tables, their quality report, and whether readers see them."""
+
+    tables: dict[str, DataFrame]
+    report: DataFrame
+    published: bool
 
 
-def published_location(spark: SparkSession, database: str, name: str) -> str | None:
-    """Where a published table currently points, or None."""
-    qualified = f"{database}.{name}"
-    if not spark.catalog.tableExists(qualified):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
+def rebuild(
+    spark: SparkSession,
+    raw: DataFrame,
+    seed: DataFrame,
+    rules: DataFrame,
+    warehouse_path: str,
+    database: str = "analytics",
+) -> Refreshed:
+    """Rebuild staging and marts from raw rows, check them, publish the marts together if every rule passes."""
+    configure_session(spark)
+    version_path = f"{warehouse_path}/marts/v-{uuid.uuid4().hex[:12]}"
+    written = write_version(spark, models.stg_weather(raw), seed, version_path)
+    run_checks(written, rules).write.mode("error").parquet(f"{version_path}/_quality_report")
+    report = spark.read.parquet(f"{version_path}/_quality_report")
+    passed = report.where(~F.col("passed")).limit(1).count() == 0
+    if passed:
+        marts = {name: written[name] for name in MART_NAMES}
+        publish_together(spark, database, version_path, marts, f"{warehouse_path}/{database}.db")
+    return Refreshed(written, report, passed)
 
 
 def refresh(
@@ -101,16 +109,31 @@ def refresh(
     """
     configure_session(spark)
     staging_view(spark, path_relation(raw_path))
-    version_path = f"{warehouse_path}/marts/v-{uuid.uuid4().hex[:12]}"
-    stg = models.stg_weather(read_raw(spark, raw_path))
-    written = write_version(spark, stg, seed, version_path)
-    report = run_checks(written, rules)
-    report.write.mode("error").parquet(f"{version_path}/_quality_report")
-    report = spark.read.parquet(f"{version_path}/_quality_report")
-    if report.where(~F.col("passed")).limit(1).count() == 0:
-        locations = {name: f"{version_path}/{name}" for name in MART_NAMES}
-        publish(spark, database, locations, f"{warehouse_path}/{database}.db")
-    return report
+    return rebuild(spark, read_raw(spark, raw_path), seed, rules, warehouse_path, database).report
+
+
+def publish_history(
+    spark: SparkSession,
+    refreshes: Sequence[tuple[DataFrame, DataFrame]],
+    seed: DataFrame,
+    warehouse_path: str,
+    database: str,
+) -> DataFrame:
+    """Several refreshes in a row, and what readers of each mart see after each.
+
+    ``refreshes`` lists raw rows and rules.  One row per refresh and mart: the
+    rows it built, its failed rules, the refresh whose mart readers see once
+    it has ended, and how many rows they find there.
+    """
+    history, seen = [], None
+    for number, (raw, rules) in enumerate(refreshes, start=1):
+        result = rebuild(spark, raw, seed, rules, warehouse_path, database)
+        failed = result.report.where(~F.col("passed")).count()
+        seen = number if result.published else seen
+        for name in MART_NAMES:
+            found = spark.table(f"{database}.{name}").count() if seen else None
+            history.append((number, name, result.tables[name].count(), failed, seen, found))
+    return spark.createDataFrame(history, HISTORY_SCHEMA)
 
 
 def quality_suite(relations: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherloom.sources.published import publish
 from weatherloom.sources.tables import SEED_SCHEMA
 
 
@@ -20,16 +21,17 @@ def read_seed(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return spark.read.schema(SEED_SCHEMA).format(fmt).load(path)
 
 
-def load_seed(spark: SparkSession, source_path: str, table_path: str, fmt: str = "csv") -> DataFrame:
-    """Replace the seed table at ``table_path`` with the rows of ``source_path``.
+def load_seed(spark: SparkSession, source_path: str, table: str, folder: str, fmt: str = "csv") -> DataFrame:
+    """Replace the contents of the seed table named ``table`` (``database.name``) with the rows of ``source_path``.
 
     Rows are kept as they are: names are not trimmed, case-folded or
-    deduplicated.  Loading twice leaves the same rows.  The source is read and
-    converted completely before the table changes, so a seed with a bad value
-    leaves the previous table readable.  Returns the table.
+    deduplicated.  Loading twice leaves the same rows.  The new seed is
+    written whole to its own folder under ``folder`` and the name is repointed
+    afterwards, so a bad value or a crash leaves the previous seed readable.
+    Returns the table.
     """
-    rows = read_seed(spark, source_path, fmt)
-    complete = f"{table_path.rstrip('/')}-incoming-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("error").parquet(complete)
-    spark.read.schema(SEED_SCHEMA).parquet(complete).write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(SEED_SCHEMA).parquet(table_path)
+    complete = f"{folder.rstrip('/')}/seed-{uuid.uuid4().hex[:12]}"
+    read_seed(spark, source_path, fmt).write.mode("error").parquet(complete)
+    database, name = table.split(".")
+    publish(spark, database, {name: complete})
+    return spark.table(table)
