@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, sketches, substrings, urls
+from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, sketches, substrings, toxicity, urls
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -105,3 +105,16 @@ def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, pii.PATTERNS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels.
+
+    The remaining fifth is marked ``held_out``, so that the scores can be
+    measured on texts the model has not seen.
+    """
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
