@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, sketches, substrings, toxicity, urls
+from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, search, sketches, substrings, toxicity, urls
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -118,3 +118,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for every benchmark item."""
+    return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
