@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, mixing, near_duplicates, packing, pii, quality, search, sketches, substrings, toxicity, urls
+from weatherloom.llm import (
+    filter_audit,
+    html,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    search,
+    sketches,
+    substrings,
+    toxicity,
+    urls,
+)
 from weatherloom.llm.texts import read_table, stored, whole_text
 
 
@@ -123,3 +136,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that score highest for every benchmark item."""
     return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, for each order in which they can run."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.audit(filter_audit.failure_sets(documents, labels))

@@ -42,6 +42,7 @@ VECTORS = "doc_id BIGINT, n BIGINT, terms ARRAY<INT>, counts ARRAY<INT>"
 FOUND = "item BIGINT, doc_id BIGINT, score BIGINT"
 TREE_DOCUMENTS = 20_000  # documents of one tree, which bounds the memory of a task
 LEAF_DOCUMENTS = 64
+SMALL_NODE = 20_000  # entries; larger nodes are read by the terms of the query only
 
 
 def terms_of(text: str) -> list[bytes]:
@@ -74,19 +75,24 @@ def term_vectors(documents: DataFrame, vocabulary: dict[bytes, int]) -> DataFram
 class Node:
     """A subtree: for each term, the children that hold it and the most it can add to their scores per weight."""
 
-    first: np.ndarray  # by term: where its entries begin
+    term: np.ndarray  # ascending
     child: np.ndarray
     impact: np.ndarray
     n_children: int
     below: list[Node] | np.ndarray  # subtrees, or the rows of documents
 
-    def bounds(self, terms: list[int], weights: list[int]) -> np.ndarray:
-        """By child: the most that any document below can score; for a document, its score."""
-        total = np.zeros(self.n_children, np.int64)
-        for term, weight in zip(terms, weights):
-            entries = slice(self.first[term], self.first[term + 1])
-            total[self.child[entries]] += weight * self.impact[entries]
-        return total
+    def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """By child: the most that any document below can score; for a document, its score.
+
+        ``terms`` are the query's, ``weights`` belong to all terms and are 0 for others.
+        """
+        child, added = self.child, weights[self.term] * self.impact if len(self.term) <= SMALL_NODE else None
+        if added is None:
+            firsts, lasts = np.searchsorted(self.term, terms), np.searchsorted(self.term, terms, "right")
+            entries = np.concatenate([np.arange(a, b) for a, b in zip(firsts, lasts)] or [np.arange(0)])
+            child, added = child[entries], weights[self.term[entries]] * self.impact[entries]
+        # Sums stay far below 2 ** 53, so doubles hold them exactly.
+        return np.bincount(child, added, self.n_children).astype(np.int64)
 
 
 class DocumentTree:
@@ -124,15 +130,18 @@ class DocumentTree:
         least = np.array([self.factors[group].min() for group in groups], np.int64)
         term, child = np.divmod(key[heads], max(len(groups), 1))
         impact = 10**9 * most // (1000 * most + 8 * least[child]) if len(key) else key
-        return Node(np.searchsorted(term, np.arange(self.n_terms + 1)), child, impact, len(groups), below)
+        return Node(term, child, impact, len(groups), below)
 
     def search(self, terms: list[int], weights: list[int], ids: np.ndarray, top: int) -> list[tuple[int, int, int]]:
         """The best documents as (-score, id, row), best first, equal scores by id."""
         best: list[tuple[int, int, int]] = []
+        asked = np.array(terms, np.int64)
+        weight = np.zeros(self.n_terms, np.int64)
+        weight[asked] = weights
 
         def descend(node: Node) -> None:
             nonlocal best
-            bounds = node.bounds(terms, weights)
+            bounds = node.bounds(asked, weight)
             if isinstance(node.below, np.ndarray):
                 enough = -best[-1][0] if len(best) == top else 1
                 places = np.flatnonzero(bounds >= enough)
