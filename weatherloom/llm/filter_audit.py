@@ -7,9 +7,10 @@ cost no more than one.
 
 Four filters look at one text.  The fifth, repeats, needs the others: a
 document fails it when the table holds the same text under a smaller
-``doc_id``, removed or not.  A left-semi join on hash, exact text and smaller
-id finds it.  The joined side keeps only the first document of each text, so a
-text with very many copies costs one comparison per copy.
+``doc_id``, removed or not.  A left-semi join on hash, SHA-256 digest (which
+stands for the exact text) and smaller id finds it.  The joined side keeps only
+the first document of each text, so a text with very many copies costs one
+comparison per copy.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ FILTERS = "ABCDE"
 SHORT, MONOTONOUS, SHOUTING, SYMBOLS, REPEATED = (1 << place for place in range(5))
 GOOD, TOXIC = 1 << 5, 1 << 6  # labels travel as two more bits
 
+SPREAD = 16
+
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
@@ -54,19 +57,20 @@ def text_failures(texts: pd.Series) -> pd.Series:
     return texts.map(failures_of).astype("int32")
 
 
-def repeated_documents(documents: DataFrame, measured: DataFrame) -> DataFrame:
+def repeated_documents(measured: DataFrame) -> DataFrame:
     """``doc_id`` of every document whose whole text stands under a smaller id.
 
-    ``measured`` has the ``hash`` of each text.  Only texts whose hash occurs
-    more than once are moved, and compared in full.
+    ``measured`` has the ``hash`` and ``digest`` of each text.  The SHA-256
+    digest stands for the exact text, so no text is moved.  Copies of one text
+    are spread over ``SPREAD`` keys, each of which gets the first document.
     """
-    shared = measured.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    text = whole_text()
-    candidates = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("hash")).join(shared, "hash", "left_semi")
-    first = candidates.groupBy("hash", "text").agg(F.min("doc_id").alias("first"))
-    one, other = candidates.alias("one"), first.alias("other")
-    same = (F.col("one.hash") == F.col("other.hash")) & (F.col("one.text") == F.col("other.text"))
-    return one.join(other, same & (F.col("other.first") < F.col("one.doc_id")), "left_semi").select("doc_id")
+    text = ["hash", "digest"]
+    first = measured.groupBy(*text).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spread = first.select(*text, "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt")).alias("other")
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+    one = measured.select(*text, "doc_id", salt.alias("salt")).alias("one")
+    same = [F.col(f"one.{key}") == F.col(f"other.{key}") for key in (*text, "salt")]
+    return one.join(spread, [*same, F.col("other.first") < F.col("one.doc_id")], "left_semi").select("doc_id")
 
 
 def failure_sets(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,13 +83,16 @@ def failure_sets(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text = whole_text()
     part = F.coalesce("source", F.lit("")).alias("part")
     measured = stored(
-        documents.select("doc_id", part, F.xxhash64(text).alias("hash"), text_failures(text).alias("bits")), "filter-failures"
+        documents.select(
+            "doc_id", part, F.xxhash64(text).alias("hash"), F.unhex(F.sha2(text, 256)).alias("digest"), text_failures(text).alias("bits")
+        ),
+        "filter-failures",
     )
     good = F.when(F.col("quality") == 1, GOOD).otherwise(0)
     toxic = F.when(F.col("toxic") == 1, TOXIC).otherwise(0)
     found = [
         measured.where("bits > 0").select("doc_id", "bits"),
-        repeated_documents(documents, measured).select("doc_id", F.lit(REPEATED).alias("bits")),
+        repeated_documents(measured).select("doc_id", F.lit(REPEATED).alias("bits")),
         labels.select("doc_id", good.bitwiseOR(toxic).alias("bits")),
     ]
     by_document = reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.bit_or("bits").alias("bits"))
