@@ -53,6 +53,18 @@ BOILERPLATE_NAME = re.compile(
 )
 COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies|ads?|advert\w*|related|teaser)(?=$|[\s_-])", re.IGNORECASE)
 
+# Of these, the ones that name what an element holds.  The others may also describe the
+# layout of a wrapper around the whole page, such as "sidebar-right".
+CONTENTS_NAME = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr|notices?|alert|comments?|reply|replies|disqus|respond|"
+    r"related|recommended|newsletter|subscribe|popup|modal|copyright)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
+# "has-sidebar" or "no-comments" tells what the page has around the element.
+LAYOUT_REMARK = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without|hide|show)[_-]\S+", re.IGNORECASE)
+INLINE_ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsored)(?=$|[\s_-])", re.IGNORECASE)
+VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
+
 SAME_PARENT, NEXT_BLOCK, SIBLING = 15, 3, 8
 
 
@@ -64,6 +76,7 @@ class Place:
     number: int
     boilerplate: bool
     article: bool
+    doubtful: tuple[int, ...] = ()  # elements around it that may be boilerplate, or wrap the page
 
 
 @dataclass(slots=True)
@@ -74,19 +87,45 @@ class Block:
     boilerplate: bool
     article: bool
     linked: int
+    doubtful: tuple[int, ...]
 
 
-def _enter(parent: Place, tag: str, attributes: str, number: int) -> Place:
+def _names(attributes: str) -> str:
+    """The class, id and role names of an element, without remarks on the layout."""
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
-    marked = bool(attributes and HIDDEN.search(attributes))
+    return LAYOUT_REMARK.sub("", names)
+
+
+def _enter(parent: Place, tag: str, attributes: str, number: int) -> Place:
+    names = _names(attributes)
+    marked = parent.boilerplate or bool(attributes and HIDDEN.search(attributes))
     if tag in ARTICLE_TAGS:
-        marked = marked or bool(names and COMMENT_NAME.search(names))
-        around = parent.boilerplate and parent.tag != "form"
-        return Place(tag, number, marked or around, True)
+        around = parent.doubtful[:-1] if parent.tag == "form" else parent.doubtful
+        return Place(tag, number, marked or bool(names and COMMENT_NAME.search(names)), True, around)
+    doubtful = parent.doubtful
     if tag not in ("html", "body"):
-        marked = marked or tag in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAME.search(names))
-        marked = marked or (tag == "header" and not parent.article)
-    return Place(tag, number, parent.boilerplate or marked, parent.article)
+        marked = marked or (tag in BOILERPLATE_TAGS and tag != "form") or (tag == "header" and not parent.article)
+        marked = marked or bool(names and CONTENTS_NAME.search(names))
+        if tag == "form" or (names and BOILERPLATE_NAME.search(names)):
+            doubtful = (*doubtful, number)
+    return Place(tag, number, marked, parent.article, doubtful)
+
+
+def settle_wrappers(blocks: list[Block]) -> None:
+    """Decide what the doubtful elements are: a form or "sidebar-right" that holds most of the page's prose wraps the page.
+
+    Blocks inside the others become boilerplate.  Where the page has an
+    article, its text is what counts.
+    """
+    prose = [b for b in blocks if not b.boilerplate and 2 * b.linked <= len(b.text)]
+    prose = [b for b in prose if b.article] or prose
+    held: dict[int, int] = {}
+    for block in prose:
+        for element in block.doubtful:
+            held[element] = held.get(element, 0) + len(block.text)
+    half = sum(len(block.text) for block in prose) / 2
+    for block in blocks:
+        block.boilerplate = block.boilerplate or any(held.get(element, 0) <= half for element in block.doubtful)
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -95,7 +134,8 @@ def read_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = position = number = links = 0
-    skipping = ""
+    skipping = advert = ""
+    nested = 0
 
     def finish() -> None:
         nonlocal linked
@@ -105,7 +145,7 @@ def read_blocks(html: str) -> list[Block]:
         if text:
             place = open_elements[-1]
             parent = open_elements[-2] if place.tag in CLOSED_BY_NEXT and len(open_elements) > 1 else place
-            blocks.append(Block(text, parent.number, place.tag, place.boilerplate, place.article, linked))
+            blocks.append(Block(text, parent.number, place.tag, place.boilerplate, place.article, linked, place.doubtful))
         linked = 0
 
     def add(text: str) -> None:
@@ -124,11 +164,18 @@ def read_blocks(html: str) -> list[Block]:
                 skipping, position = "", markup.start()
             else:
                 continue
-        if markup.start() > position:
+        if markup.start() > position and not advert:
             add(html[position : markup.start()])
         position = max(position, markup.end())
+        if advert and tag not in BLOCKS:
+            nested += (tag == advert) * (-1 if closing else 1)
+            advert = advert if nested else ""
+            continue
+        advert = ""  # an inline advert ends with its block at the latest
         if tag in SKIPPED:
             skipping = "" if closing else tag
+        elif tag and tag not in BLOCKS and tag not in VOID_TAGS and not closing and INLINE_ADVERT.search(_names(markup[3] or markup[6] or "")):
+            advert, nested = tag, 1
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
@@ -146,9 +193,10 @@ def read_blocks(html: str) -> list[Block]:
                     open_elements.pop()
                 number += 1
                 open_elements.append(_enter(open_elements[-1], tag, markup[3] or markup[6] or "", number))
-    if not skipping and position < len(html):
+    if not skipping and not advert and position < len(html):
         add(html[position:])
     finish()
+    settle_wrappers(blocks)
     return blocks
 
 
