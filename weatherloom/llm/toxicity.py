@@ -170,25 +170,24 @@ class Vocabulary(dict):
 
 
 N_FEATURES = 4
-CLEAR_STRENGTH = 3.0
 
 
 def features(text: str | None, vocabulary: Vocabulary) -> list[float]:
-    """Clause scores of a text for its length, its three worst clauses, the share of clear insults, its length."""
+    """Clause scores of a text: in all, for its length, of the three worst clauses, and the share of hits."""
     read = [vocabulary[token] for token in TOKEN.findall((text or "").lower())]
     kinds = [kind for kind, _ in read]
     n_words = len(kinds) - kinds.count(END) + 20  # a very short text proves little
     if INSULT not in kinds and THREAT not in kinds:
-        return [0.0, 0.0, 0.0, math.log(n_words)]
+        return [0.0] * N_FEATURES
     scores, start = [], 0
     for end in [place for place, kind in enumerate(kinds) if kind == END] + [len(kinds)]:
         clause = kinds[start:end]
         if INSULT in clause or THREAT in clause:
             scores.append(clause_score(read[start:end]))
         start = end + 1
-    clear = sum(strength > CLEAR_STRENGTH for _, strength in read)
+    hits = kinds.count(INSULT) + kinds.count(THREAT)
     worst = sorted(scores, reverse=True)[:3]
-    return [sum(scores) / math.sqrt(n_words), sum(worst) / 3, 100 * clear / n_words, math.log(n_words)]
+    return [math.log1p(sum(scores)), sum(scores) / math.sqrt(n_words), sum(worst) / 3, 100 * hits / n_words]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 100) -> np.ndarray:
@@ -266,8 +265,8 @@ def fit(
     documents: DataFrame,
     labels: DataFrame,
     sample: int = 20_000,
-    least: int = 3,
-    lift: float = 2.5,
+    least: int = 8,
+    lift: float = 1.5,
     folds: int = 4,
     store: Callable[[DataFrame, str], DataFrame] = stored,
 ) -> ToxicityModel:
