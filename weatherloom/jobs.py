@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weatherloom.functions.timefmt import instant
 from weatherloom.operators import anomalies, append, attribution, audits, quality, responses, search
 from weatherloom.operators import envelopes as envelope_ops
-from weatherloom.plans import dashboard, ingest, models, reports, warehouse
+from weatherloom.plans import cleaning, dashboard, incremental, ingest, models, reports, warehouse
 from weatherloom.session import configure_session, register_checkpoints, scratch_path, table_path_in_warehouse
 from weatherloom.sources import seed as seed_source
 from weatherloom.sources.envelopes import read_envelope_lines, write_envelopes
@@ -444,6 +444,19 @@ def refresh_publish_history(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.publish_history(spark, refreshes, _load_seed(spark, root), base, f"history_{uuid.uuid4().hex[:12]}")
 
 
+def publish_clean_marts(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh that publishes the marts without the rows that break a rule; returns the rows set aside."""
+    seed, rules = _load_seed(spark, root), read_table(spark, root, "quality_rules")
+    base = table_path_in_warehouse(spark, "cleaned")
+    return cleaning.publish_clean_marts(spark, _raw(spark, root), seed, rules, base, f"cleaned_{uuid.uuid4().hex[:12]}")
+
+
+def incremental_mart_update(spark: SparkSession, root: str) -> DataFrame:
+    """The marts grown from each week's newly arrived raw rows; returns what every week added."""
+    path = table_path_in_warehouse(spark, "incremental")
+    return incremental.update_by_week(spark, _raw(spark, root), _seed(spark, root), path)
+
+
 # --- streaming --------------------------------------------------------------
 
 
