@@ -275,3 +275,18 @@ def test_empty_tables(spark, documents):
     assert substrings.remove_repeats(nothing).count() == 0
     assert stages.pack_sequences(spark, nothing, "").count() == 0
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_stages_keep_columns_whose_names_clash_with_their_own(spark):
+    """Invented documents with columns named like the stages' working columns, a null text and a repeated row."""
+    words = [" ".join(f"word{n}x{k}" for k in range(60)) for n in range(6)]
+    rows = [(n, text, "web", n, f"s{n}", "k", "r") for n, text in enumerate([*words, None, words[0] + " mail a@b.org"])]
+    columns = "doc_id long, text string, source string, _id long, spans string, key string, row string"
+    documents = spark.createDataFrame([*rows, rows[1]], columns)
+    for stage in (stages.keep_good, stages.keep_one_of_each, stages.generalise_personal_data, stages.mix_sources):
+        kept = stage(spark, documents, "")
+        assert kept.columns == documents.columns
+        assert all(r["_id"] == r["doc_id"] and r["spans"] == f"s{r['doc_id']}" for r in kept.collect())
+    assert sorted(r["doc_id"] for r in stages.keep_one_of_each(spark, documents, "").collect()) == [0, 1, 2, 3, 4, 5, 6]
+    cleaned = {r["doc_id"]: r["text"] for r in stages.generalise_personal_data(spark, documents, "").collect()}
+    assert cleaned[7].endswith("mail [EMAIL]") and cleaned[6] == ""

@@ -179,16 +179,14 @@ def choose_copies(
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, all columns kept."""
-    size = word_count(whole_text())
     copies = choose_copies(document_sizes(documents), weights, most).where("copies > 0")
-    chosen = copies.select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies"
-    ).withColumnRenamed("copies", "_copies")
-    taken = documents.join(
-        chosen,
-        F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").eqNullSafe(F.col("_source"))
-        & (size == F.col("_size")),
+    chosen = stored(copies.select("doc_id", "source", "size", "copies"), "mix-copies")
+    # The documents travel as one column, so their other names cannot clash with these.
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
+    same = (
+        F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+        & F.col("row.source").eqNullSafe(F.col("source"))
+        & (word_count(whole_text("row.text")) == F.col("size"))
     )
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*(F.col(f"`{name}`") for name in documents.columns))
+    taken = rows.join(chosen, same)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

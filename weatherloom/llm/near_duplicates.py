@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.llm.hashing import blocks, mix, window_hashes, word_hashes
-from weatherloom.llm.texts import stored, whole_text
+from weatherloom.llm.texts import one_of_each, stored, whole_text
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -94,16 +94,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text in 32-bit hashes.
+
+    Two sets of n shingles then seem to share about n / 2 ** 32 of them by
+    chance, too few to move a similarity, at half the size.
+    """
     for batch in batches:
         start = 0
         for texts in blocks(value.as_py() for value in batch["text"]):
             shingle, text = shingles(texts)
-            sets = [np.unique(part).view(np.int64) for part in np.split(*_by_text(shingle, text, len(texts)))]
+            short = (shingle >> np.uint64(32)).astype(np.uint32)
+            sets = [np.unique(part).view(np.int32) for part in np.split(*_by_text(short, text, len(texts)))]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             nodes = batch["node"].slice(start, len(texts))
             start += len(texts)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(sets))
-            yield pa.RecordBatch.from_arrays([nodes, lists], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(np.diff(ends)), lists], names=["node", "n", "shingles"])
 
 
 def _by_text(shingle: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,14 +152,20 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
     shared = stored(leaders.where("leader < last").drop("last"), "shared-buckets")
     members = stored(entries.join(shared, ["band", "bucket"]), "bucket-members")
     involved = members.select("node").distinct().join(signed.select("node", "row"), "node").select("row")
-    candidates = texts.join(stored(involved, "candidates"), "row", "left_semi").dropDuplicates(["row"])
+    candidates = one_of_each(texts.join(stored(involved, "candidates"), "row", "left_semi"), "row")
     sets = stored(
-        candidates.select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>"), "shingle-sets"
+        candidates.select("node", "text").mapInArrow(_shingle_sets, "node long, n int, shingles array<int>"), "shingle-sets"
     )
-    leader_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
+    set_sizes = sets.select("node", "n")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(sets, "node").join(leader_sets, "leader")
+        # Sets of very different size cannot be similar; only the others are shipped.
+        sized = pairs.join(set_sizes, "node").join(set_sizes.toDF("leader", "leader_n"), "leader")
+        alike = F.least("n", "leader_n") >= F.greatest("n", "leader_n") * similarity - 1e-6
+        possible = stored(sized.where(alike).select("node", "leader"), "possible-pairs")
+        leader_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
+        leader_sets = leader_sets.join(possible.select("leader").distinct(), "leader", "left_semi")
+        compared = possible.join(sets.select("node", "shingles"), "node").join(leader_sets, "leader")
         return stored(compared.where(_jaccard("shingles", "leader_shingles") >= similarity).select("node", "leader"), "links")
 
     closest = members.groupBy("node").agg(F.min("leader").alias("leader")).where("leader < node")
@@ -178,16 +190,13 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
         if apart.isEmpty():
             break
         links.append(similar(apart.select("node", "leader").distinct()))
-        grouped = (
-            apart.join(links[-1], ["node", "leader"], "left_anti")
-            .join(signed, "node")
-            .select(
-                "node",
-                "group",
-                "size",
-                "band",
-                F.xxhash64("bucket", *(register(F.col("band") * ROWS + step + more) for more in (0, 1))).alias("bucket"),
-            )
+        remaining = stored(apart.join(links[-1], ["node", "leader"], "left_anti").drop("leader"), "bucket-members")
+        grouped = remaining.join(signed, "node").select(
+            "node",
+            "group",
+            "size",
+            "band",
+            F.xxhash64("bucket", *(register(F.col("band") * ROWS + step + more) for more in (0, 1))).alias("bucket"),
         )
         step += 2
 
@@ -239,7 +248,7 @@ def pairs_apart(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                 shared = np.flatnonzero(often[place] > 1)
                 columns = [np.full(len(shared), v) for v in (node.as_py(), root.as_py(), size)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (*columns, size - shared, values[place[shared]])], names=names
+                    [pa.array(c) for c in (*columns, size - shared, values[place[shared]].astype(np.int64))], names=names
                 )
 
     names = ["node", "root", "size", "left", "shingle"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.llm.texts import stored, whole_text
+from weatherloom.llm.texts import one_of_each, stored, whole_text
 
 # Possessive forms of the patterns.  A match may start inside a run of its own
 # characters only where the previous match ended, which is what scanning from
@@ -108,7 +108,7 @@ def revealing_terms(
 ) -> DataFrame:
     """Terms of the corpus that reveal a protected value: ``term, entity, share``.
 
-    ``documents`` has ``text`` and ``base_spans``.  A term and a value go
+    ``documents`` has ``text``.  A term and a value go
     together in every text that holds both, wherever they stand in it.  Equal
     texts count once.
     """
@@ -118,8 +118,9 @@ def revealing_terms(
             lambda span: F.concat(span["kind"], F.lit(":"), F.lower(F.regexp_replace(span["value"], r"[\x20()-]", ""))),
         )
     )
-    read = documents.select(F.xxhash64("text").alias("key"), entities.alias("entities"), _terms(F.col("text")).alias("terms"))
-    different = stored(read.dropDuplicates(["key"]), "pii-documents")
+    texts = one_of_each(documents.select(F.xxhash64("text").alias("key"), "text"), "key")
+    read = with_base_spans(texts).select("key", entities.alias("entities"), _terms(F.col("text")).alias("terms"))
+    different = stored(read, "pii-documents")
     n_documents = float(max(2, different.count()))
 
     def frequent(name: str, values: str, count: str) -> DataFrame:
@@ -150,8 +151,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     (exclusive, in code points), ``kind`` and ``value``.
     """
     columns = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
-    searched = with_base_spans(documents.select(*columns, whole_text().alias("text")))
-    revealing = stored(revealing_terms(searched).select("term").distinct(), "revealing-terms")
+    texts = documents.select(*columns, whole_text().alias("text"))
+    searched = with_base_spans(texts)
+    revealing = stored(revealing_terms(texts).select("term").distinct(), "revealing-terms")
     text_key = F.xxhash64("text")
     holders = (
         searched.select(text_key.alias("_text_key"), F.explode(_terms(F.col("text"))).alias("term"))

@@ -40,3 +40,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``; only rows whose value repeats are shuffled whole."""
+    repeated = stored(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), "repeated-keys")
+    several = rows.join(repeated, key, "left_semi").dropDuplicates([key])
+    return rows.join(repeated, key, "left_anti").union(several)
