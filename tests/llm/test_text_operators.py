@@ -242,6 +242,17 @@ def test_small_unwanted_sites_are_blocked_in_a_large_table(spark):
     assert {row["page_id"] for row in judged.where("verdict = 'block'").collect()} == {*range(12), 20, 21}
 
 
+def test_a_mined_combination_blocks_a_url_that_no_list_names(spark):
+    # made-up pages: spam lies in one folder of one site; the folder and the site are clean elsewhere
+    spam, clean = "<p>win ### cash $$$ now %%%</p>", "<style>a{width:9%}</style><p>plain words about the sea</p>"
+    rows = [(i, f"https://blog.example.org/offers/{i}", spam if i else clean) for i in range(20)]
+    rows += [(100 + i, f"https://blog.example.org/news/{i}", clean) for i in range(40)]
+    rows += [(200 + i, f"https://shop.example.org/offers/{i}", clean) for i in range(40)]
+    rows += [(300, "https://lone.example.com/a", spam), (301, None, None)]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), html="html")
+    assert {row["page_id"] for row in judged.where("verdict = 'block'").collect()} == set(range(20))
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     # made-up chat turns
     chosen = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "why?"), (3, "assistant", "because")]

@@ -58,8 +58,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and the allow-or-block verdict of every page's URL."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return urls.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "url")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return urls.judge_urls(pages, html="html").select("page_id", "host", "path", "rule", "verdict", "url")
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """URL filtering by hand-written rules and mined association rules.
 
 Hand-written rules decide first, then the words that label a host as unwanted.
-For the other URLs, tokens that go with that label are mined, and FP-growth
+A page whose own text is spam labels its URL too.  For the other URLs, tokens
+that go with those labels are mined, and FP-growth
 finds the combinations that do; those with enough support and confidence block
 a URL that holds all their tokens.
 
@@ -18,6 +19,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.llm.texts import WORD as WORD_PATTERN
 from weatherloom.llm.texts import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,8 +63,16 @@ def host_words() -> Column:
     return F.split("host", r"[.\-_]+")
 
 
-def url_tokens() -> Column:
-    """The tokens of ``host`` and ``path``: one for each slot that the URL fills, and the words of the host.
+def is_spam(html: str, least_share: float = 0.1) -> Column:
+    """Whether a page's text has many bare symbols for its words; null has none."""
+    unseen = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[A-Za-z0-9#]+;"
+    text = F.regexp_replace(F.coalesce(F.col(html), F.lit("")), unseen, " ")
+    n_words = F.regexp_count(text, F.lit(WORD_PATTERN))
+    return (n_words > 0) & (F.regexp_count(text, F.lit(r"[#*$%|]")) >= least_share * n_words)
+
+
+def url_tokens(url: str = "url") -> Column:
+    """The tokens of ``url``, ``host`` and ``path``: one for each slot that the URL fills, and the words of the host.
 
     Slots are the top-level domain, the domain, the name before it, all deeper
     names together, the first folder and the file ending.  Words stand between
@@ -75,6 +85,9 @@ def url_tokens() -> Column:
         "site": F.get(names, F.lit(2)),
         "deeper": F.array_join(F.slice(names, 4, F.greatest(F.size(names), F.lit(1))), "."),
         "folder": F.regexp_extract("path", r"\A/([^/]+)/", 1),
+        "folders": F.regexp_extract("path", r"\A/[^/]+/(.+)/", 1),
+        "page": F.regexp_extract("path", r"([^/.]+)[^/]*\z", 1),
+        "query": F.regexp_replace(F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1), "=[^&]*", ""),
         "ending": F.regexp_extract("path", r"\.([A-Za-z0-9]+)\z", 1),
     }
     tokens = F.array(*(F.when(value != "", F.concat(F.lit(f"{slot}="), value)) for slot, value in slots.items()))
@@ -147,17 +160,21 @@ def judge_urls(
     column: str = "url",
     rules: Sequence[tuple[str, str]] = HAND_RULES,
     unwanted: Sequence[str] = UNWANTED_HOST_WORDS,
+    html: str | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
     Labels come from the words of the host name; a labelled URL is blocked
-    however rare its site is, unless a rule allows it.  A null URL, or one without a
+    however rare its site is, unless a rule allows it.  With a column ``html``,
+    pages of spam are labelled as well; they only teach the mined rules, so a
+    single such page does not block its own URL.  A null URL, or one without a
     scheme, has no tokens, and is allowed unless a rule fits.
     """
     rule, verdict = hand_rule(rules)
-    read = with_host_and_path(urls, column).withColumn("_tokens", url_tokens())
+    read = with_host_and_path(urls, column).withColumn("_tokens", url_tokens(column))
     is_unwanted = F.arrays_overlap(host_words(), F.array(*map(F.lit, unwanted)))
-    token_sets = read.select(F.col("_tokens").alias("tokens"), is_unwanted.alias("blocked"))
+    labelled = is_unwanted | is_spam(html) if html else is_unwanted
+    token_sets = read.select(F.col("_tokens").alias("tokens"), labelled.alias("blocked"))
     mined = mine_rules(token_sets)
     blocked = stored(blocked_token_sets(token_sets, mined), "blocked-urls").withColumn("_mined", F.lit("block"))
     judged = read.join(blocked, F.col("_tokens") == F.col("tokens"), "left")
