@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import uuid
 
@@ -16,9 +17,9 @@ from weatherloom.operators.append import max_id
 from weatherloom.plans import cycle, ingest, reports, warehouse
 from weatherloom.sources.published import publish_together
 from weatherloom.sources.raw_table import ensure_raw_table
-from weatherloom.sources.tables import read_table
+from weatherloom.sources.tables import RAW_SCHEMA, read_table
 from weatherloom.streaming.pipelines import EnvelopeLoader
-from weatherloom.streaming.replay import compare_with_batch
+from weatherloom.streaming.replay import _stored_lines, compare_with_batch
 
 
 def _name(prefix):
@@ -161,3 +162,14 @@ def test_complete_files_are_stored_while_the_stream_runs(spark, tmp_path):
     loader.load(spark)
     assert stored() == ["Bonn", "Lima", "Oslo", "Rome"]
     assert max_id(spark.table(table)) == 4 and loader.stored_rows(spark).count() == 4
+
+
+def test_stored_lines_are_compared_without_shuffling_documents(spark, tmp_path):
+    name = f"digests_{uuid.uuid4().hex[:8]}"
+    rows = [(n, "London", f'{{"n":{n}}}', None, dt.datetime(2024, 1, 7, n), None, None) for n in range(1, 5)]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.option("path", str(tmp_path / name)).saveAsTable(name)
+    loaded = spark.createDataFrame([(3, "f", 1), (4, "f", 2)], "id long, batch_file string, line_no int")
+    found = _stored_lines(spark, name, loaded, "batch")
+    assert {(r["line_no"], r["load"]) for r in found.collect()} == {(1, "batch"), (2, "batch")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("sha2(")
