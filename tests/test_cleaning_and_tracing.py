@@ -13,8 +13,9 @@ from compare import data_root
 from pyspark.sql import functions as F
 
 from weatherloom.operators.quality import run_checks
-from weatherloom.operators.tracing import trace_readings
+from weatherloom.operators.tracing import _seen, trace_readings
 from weatherloom.plans import cleaning, incremental, models
+from weatherloom.plans.ingest import classify_log, envelope_rows
 from weatherloom.sources.tables import ENVELOPE_FILES_SCHEMA, RAW_SCHEMA, read_table
 
 MARTS = ["dim_cities", "dim_time", "fact_weather"]
@@ -130,3 +131,15 @@ def test_readings_are_traced_through_every_table(spark):
     assert got["Paris", nine] == (0, 0, 1, 0, 1, "unseeded")
     assert got["Mumbai", dt.datetime(2024, 1, 7, 11)] == (1, 0, 0, 0, 1, "not stored")
     assert len(got) == 9
+
+
+def test_tracing_reads_each_document_once(spark):
+    """The loads' parsed rows give the same trace, and no document is parsed again for its conversion."""
+    log, nine = fx.responses(spark), dt.datetime(2024, 1, 7, 9)
+    text = json.dumps({"current": {"temperature": 3}, "_metadata": {"city_name": "Oslo", "api_call_timestamp": "2024-01-07T09:00:00"}})
+    lines = spark.createDataFrame([("f", 1, text, nine)], ENVELOPE_FILES_SCHEMA)
+    raw = spark.createDataFrame([(1, "London", text, None, nine, None, None)], RAW_SCHEMA)
+    traced = trace_readings(classify_log(log), envelope_rows(lines), raw, fx.seed(spark), parsed=True)
+    assert Counter(map(tuple, traced.collect())) == Counter(map(tuple, trace_readings(log, lines, raw, fx.seed(spark)).collect()))
+    of_raw = _seen(raw, "stored", "api_response")
+    assert of_raw._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

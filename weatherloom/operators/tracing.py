@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.functions.documents import parse_text_leaves, text_leaf_schema
+from weatherloom.functions.casts import to_double
+from weatherloom.functions.documents import leaf, parse_text_leaves, text_leaf_schema
 from weatherloom.operators.envelopes import lift_metadata
-from weatherloom.operators.responses import classify_responses, distinct_attempts
-from weatherloom.plans.ingest import accepted_for_load
-from weatherloom.plans.models import typed_field
+from weatherloom.operators.responses import distinct_attempts
+from weatherloom.plans.ingest import accepted_for_load, classify_log
 
 READING = ["city_name", "api_call_timestamp"]
 PLACES = ["logged", "handed_off", "stored"]
@@ -20,12 +20,16 @@ TEMPERATURE = "current.temperature"
 
 def _seen(rows: DataFrame, place: str, document: str, *keep: str) -> DataFrame:
     """The readings of ``rows`` with their temperature, marked as seen in ``place``."""
-    temperature = typed_field(parse_text_leaves(F.col(document), text_leaf_schema([TEMPERATURE])), TEMPERATURE, "double")
     known = rows.where(F.col(READING[0]).isNotNull() & F.col(READING[1]).isNotNull())
-    return known.select(*READING, temperature.alias("temperature"), F.lit(place).alias("place"), *keep)
+    # The text gets its own projection, because the conversion names it more than once.
+    text = leaf(parse_text_leaves(F.col(document), text_leaf_schema([TEMPERATURE])), TEMPERATURE)
+    read = known.select(*READING, text.alias("temperature"), *keep)
+    return read.withColumns({"temperature": to_double(F.col("temperature")), "place": F.lit(place)})
 
 
-def trace_readings(responses: DataFrame, lines: DataFrame, raw: DataFrame, seed: DataFrame) -> DataFrame:
+def trace_readings(
+    responses: DataFrame, lines: DataFrame, raw: DataFrame, seed: DataFrame, parsed: bool = False
+) -> DataFrame:
     """One row per reading (city name and fetch time) found in any of the three places.
 
     ``logged``, ``handed_off`` and ``stored`` count its accepted responses, its
@@ -35,13 +39,17 @@ def trace_readings(responses: DataFrame, lines: DataFrame, raw: DataFrame, seed:
     counts as one.
 
     Only keys and temperatures are shuffled, after a partial count.
+    ``parsed=True`` means ``responses`` already went through ``classify_log``
+    and ``lines`` through ``envelope_rows``, as the loads leave them in their
+    work folders.
     """
-    accepted = accepted_for_load(classify_responses(responses, keep=["body"], distinct=False)).withColumnsRenamed(
+    log = responses if parsed else classify_log(responses)
+    accepted = accepted_for_load(log).withColumnsRenamed(
         {"requested_city": "city_name", "fetched_at": "api_call_timestamp"}
     )
     places = [
         distinct_attempts(_seen(accepted, "logged", "body", "response_id")).drop("response_id"),
-        _seen(lift_metadata(lines), "handed_off", "line"),
+        _seen(lines if parsed else lift_metadata(lines), "handed_off", "line"),
         _seen(raw, "stored", "api_response"),
     ]
     # Counted per temperature first, so a reading with very many copies is a few rows.
