@@ -78,6 +78,28 @@ def test_links_in_a_crowd_of_similar_texts_are_found(spark):
     assert got == {i: i if i < 2000 else 10 * (i - 2000) for i in range(2200)}
 
 
+def test_texts_of_a_crowd_are_fetched_once_per_round(spark, monkeypatch):
+    # made-up near copies of one template, most of them too far from the first leader
+    template, texts, draw = prose(301, 300).split(), [], random.Random(3)
+    for i in range(300):
+        words = list(template)
+        for k in draw.sample(range(300), draw.randint(3, 9)):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    written = []
+
+    def stored(rows, name):
+        table = stored_before(rows, name)
+        if name in ("possible-pairs", "bucket-members") and "leader" not in table.columns:
+            written.append(table.count() - table.select("node").distinct().count())
+        return table
+
+    stored_before = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(written) > 2 and not any(written)
+
+
 def test_repeated_windows_are_removed_word_by_word(documents):
     rows = [(row["doc_id"], (row["text"] or "").split()) for row in documents.collect()]
     counts = Counter(tuple(words[i : i + 35]) for _, words in rows for i in range(len(words) - 34))

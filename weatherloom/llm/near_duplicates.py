@@ -132,8 +132,9 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
     At first every text is compared with one leader, the smallest it meets in
     any bucket, which settles large groups of near copies.  Then only texts
     that a bucket's leading group has not taken in are compared with a member
-    of that group, and those that differ go on to narrower buckets until no
-    bucket is left.  A text may be similar to another member than the one it
+    of that group.  A text that one such member takes in has settled all its
+    buckets led by that group.  Those that differ go on to narrower buckets
+    until no bucket is left.  A text may be similar to another member than the one it
     was compared with, so ``pairs_apart`` then searches all buckets that still
     hold several groups.
     """
@@ -158,18 +159,28 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
     )
     set_sizes = sets.select("node", "n")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        # Sets of very different size cannot be similar; only the others are shipped.
-        sized = pairs.join(set_sizes, "node").join(set_sizes.toDF("leader", "leader_n"), "leader")
-        alike = F.least("n", "leader_n") >= F.greatest("n", "leader_n") * similarity - 1e-6
-        possible = stored(sized.where(alike).select("node", "leader"), "possible-pairs")
+    def similar(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
+        """The links among ``pairs``, which carry the ``shingles`` of their node; ``leaders`` lists their leaders."""
         leader_sets = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
-        leader_sets = leader_sets.join(possible.select("leader").distinct(), "leader", "left_semi")
-        compared = possible.join(sets.select("node", "shingles"), "node").join(leader_sets, "leader")
-        return stored(compared.where(_jaccard("shingles", "leader_shingles") >= similarity).select("node", "leader"), "links")
+        compared = pairs.join(leader_sets.join(leaders.distinct(), "leader", "left_semi"), "leader")
+        return stored(compared.where(_jaccard("shingles", "leader_shingles") >= similarity).drop("shingles", "leader_shingles"), "links")
+
+    def taken_in(met: DataFrame) -> DataFrame:
+        """The links among ``node, leader, leading_group``, where a text meets a few leaders.
+
+        A text's leaders travel as a list, so that its set is fetched once.
+        Sets of very different size cannot be similar; only the others are shipped.
+        """
+        listed = F.collect_set(F.struct("leader", "leading_group")).alias("leaders")
+        sized = met.groupBy("node").agg(listed).join(set_sizes, "node").select("node", "n", F.inline("leaders"))
+        alike = F.least("n", "leader_n") >= F.greatest("n", "leader_n") * similarity - 1e-6
+        possible = sized.join(set_sizes.toDF("leader", "leader_n"), "leader").where(alike)
+        possible = stored(possible.groupBy("node").agg(listed), "possible-pairs")
+        pairs = possible.join(sets.select("node", "shingles"), "node").select("node", "shingles", F.inline("leaders"))
+        return similar(pairs, possible.select(F.explode("leaders.leader").alias("leader")))
 
     closest = members.groupBy("node").agg(F.min("leader").alias("leader")).where("leader < node")
-    links = [similar(closest)]
+    links = [taken_in(closest.withColumn("leading_group", F.col("leader"))).select("node", "leader")]
     groups = links[0].select("node", F.col("leader").alias("group"))
     sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
     grouped = (
@@ -179,6 +190,7 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
         .join(sizes, "group", "left")
         .withColumn("size", F.coalesce("size", F.lit(0)))
     )
+    grouped = stored(grouped, "grouped-members")
     step = ROWS
     while True:
         chosen = F.max(F.struct("size", "group", F.xxhash64("node", "band").alias("draw"), "node")).alias("leading")
@@ -189,9 +201,12 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
         apart = stored(grouped.join(mixed, ["band", "bucket"]).where("group != leading_group"), "bucket-members")
         if apart.isEmpty():
             break
-        links.append(similar(apart.select("node", "leader").distinct()))
-        remaining = stored(apart.join(links[-1], ["node", "leader"], "left_anti").drop("leader"), "bucket-members")
-        grouped = remaining.join(signed, "node").select(
+        joined = taken_in(apart.select("node", "leader", "leading_group"))
+        links.append(joined.select("node", "leader"))
+        remaining = apart.join(joined, ["node", "leading_group"], "left_anti")
+        buckets = F.collect_list(F.struct("band", "bucket")).alias("buckets")
+        remaining = stored(remaining.groupBy("node", "group", "size").agg(buckets), "bucket-members")
+        grouped = remaining.join(signed, "node").select("node", "group", "size", "registers", F.inline("buckets")).select(
             "node",
             "group",
             "size",
@@ -205,10 +220,12 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, similarity: float = SIMIL
         return both.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
 
     rooted = members.drop("leader").join(connected(found()), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = stored(rooted, "rooted-members")
     several = rooted.groupBy("band", "bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
     several = several.where("least < most").select("band", "bucket")
     apart = stored(rooted.join(several, ["band", "bucket"], "left_semi").select("node", "root").distinct(), "texts-apart")
-    links.append(similar(pairs_apart(sets.join(apart, "node"), similarity)))
+    pairs = stored(pairs_apart(sets.join(apart, "node"), similarity), "possible-pairs")
+    links.append(similar(pairs.join(sets.select("node", "shingles"), "node"), pairs.select("leader")).select("node", "leader"))
     return found()
 
 
