@@ -15,7 +15,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 INVERSE = pow(BASE, -1, 2**64)
 BYTE_VALUES = np.random.Generator(np.random.PCG64(20240131)).integers(1, 2**63, 256, dtype=np.uint64)
 IS_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -41,7 +41,7 @@ def powers(base: int, size: int) -> np.ndarray:
 
 
 def blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """Texts in order, in lists of about a megabyte, so that arrays stay small."""
+    """Texts in order, in lists of about half a megabyte, so that arrays stay small."""
     held, size = [], 0
     for text in texts:
         held.append(text)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.llm.hashing import blocks, mix, window_hashes, word_hashes
 from weatherloom.llm.texts import stored, whole_text
+from weatherloom.session import limit_python_batches
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
@@ -64,17 +65,19 @@ def _run_starts(anchors: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(np.ones(min(1, len(anchors)), bool), changes))
 
 
-def repeated_windows(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def repeated_windows(documents: DataFrame, packed: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Where repeated windows lie: ``row, intervals`` for documents that have any.
 
-    ``documents`` has ``row`` (a number for each different row) and ``packed``
-    text.  An interval is its first word and its number of windows.
+    ``documents`` has ``row`` (a number for each different row) and ``text``
+    (bytes), ``packed`` the same rows with the text compressed, for shuffles.
+    Anchors are read from the plain text, so that no task needs a second
+    Python worker.  An interval is its first word and its number of windows.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, start = batch["row"].to_numpy(), 0
-            for texts in blocks(map(_unpack, batch["packed"])):
+            for texts in blocks(value.as_py() for value in batch["text"]):
                 windows, anchors, text, _ = read_windows(texts, size)
                 runs = _run_starts(anchors, text)
                 within = windows ^ mix(text.astype(np.uint64), 7)
@@ -114,7 +117,7 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFram
     anchors = stored(documents.mapInArrow(find_anchors, "row long, anchor long"), "anchors")
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     by_row = anchors.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    with_anchors = documents.join(stored(by_row, "shared-anchors"), "row").select("row", "packed", "anchors")
+    with_anchors = packed.join(stored(by_row, "shared-anchors"), "row").select("row", "packed", "anchors")
     runs = stored(
         with_anchors.mapInArrow(find_runs, "row long, first int, n int, run long, windows array<long>"), "runs"
     )
@@ -169,10 +172,11 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             names = ["doc_id", "n_words", "n_removed", "kept"]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], names=names)
 
+    limit_python_batches(documents.sparkSession)
     text = whole_text()
     rows = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", text).alias("row"), text.cast("binary").alias("text")
     )
     packed = rows.mapInArrow(_pack, "doc_id long, row long, packed binary")  # texts travel compressed
-    judged = packed.join(repeated_windows(packed, size), "row", "left").select("doc_id", "packed", "intervals")
+    judged = packed.join(repeated_windows(rows, packed, size), "row", "left").select("doc_id", "packed", "intervals")
     return judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
