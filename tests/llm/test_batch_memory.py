@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from weatherloom.llm import substrings
+from weatherloom.llm import near_duplicates, substrings
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -19,7 +19,7 @@ def largest_batch(texts) -> int:
     return texts.mapInArrow(measure, "size long").agg(F.max("size")).first()[0]
 
 
-@pytest.mark.parametrize("operator", [substrings.remove_repeats])
+@pytest.mark.parametrize("operator", [near_duplicates.duplicate_classes, substrings.remove_repeats])
 def test_long_texts_reach_workers_in_small_batches(spark, operator):
     spark.conf.unset(BATCH_SETTING)
     few = spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string")
