@@ -25,6 +25,10 @@ from weatherloom.llm.texts import stored, whole_text, word_count
 
 GROUP_SIZE = 64
 MOST_COPIES = 3
+# So many neighbouring documents share one list of copies; a power of two, so that no list spans two partitions.
+LIST_SIZE = 8192
+# Lists sent to every task whatever the planner would choose: two bytes a document, 80 MB in all.
+LISTS_TO_SEND = 5000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = MOST_COPIES) -> DataFrame:
@@ -178,15 +182,29 @@ def choose_copies(
 
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_COPIES) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, all columns kept."""
-    copies = choose_copies(document_sizes(documents), weights, most).where("copies > 0")
-    chosen = stored(copies.select("doc_id", "source", "size", "copies"), "mix-copies")
+    """The mixed corpus: every document as often as the mix takes it, all columns kept.
+
+    Texts are not shuffled.  The documents are written once with their
+    positions, and the tasks that read them back get the copies of all
+    documents as lists in that order.
+    """
     # The documents travel as one column, so their other names cannot clash with these.
-    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
-    same = (
-        F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-        & F.col("row.source").eqNullSafe(F.col("source"))
-        & (word_count(whole_text("row.text")) == F.col("size"))
+    rows = stored(
+        documents.select(
+            F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"),
+            word_count(whole_text()).alias("size"),
+            F.monotonically_increasing_id().alias("position"),
+        ),
+        "mix-documents",
     )
-    taken = rows.join(chosen, same)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    sizes = rows.select("row.doc_id", "row.source", "size", "position")
+    chosen = stored(choose_copies(sizes, weights, most).select("doc_id", "source", "size", "copies"), "mix-copies")
+    same = reduce(Column.__and__, (sizes[name].eqNullSafe(chosen[name]) for name in ("doc_id", "source", "size")))
+    in_order = F.array_sort(F.collect_list(F.struct("position", F.col("copies").cast("short").alias("copies"))))
+    listed = F.expr(f"position div {LIST_SIZE}").alias("list")
+    lists = stored(sizes.join(chosen, same).groupBy(listed).agg(in_order["copies"].alias("copies")), "mix-lists")
+    if lists.count() <= LISTS_TO_SEND:
+        lists = F.broadcast(lists)
+    copies = F.get("copies", (F.col("position") % LIST_SIZE).cast("int"))
+    taken = rows.withColumn("list", listed).join(lists, "list").select("row", copies.alias("copies")).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

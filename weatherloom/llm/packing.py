@@ -4,26 +4,31 @@ Every task packs the pieces it holds by best fit, largest first.  Sequences
 that are nearly full are finished.  The others travel on as single items to a
 smaller number of tasks, which pack them again, until one task is left or a
 round no longer joins any.  A task never holds more than a fixed number of
-items, and only underfull sequences are shuffled.
+items, and only underfull sequences are shuffled.  Token ids can travel with
+their pieces; those of nearly full sequences then never leave their task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weatherloom.llm.texts import stored
 from weatherloom.llm.tokens import vocabulary_path, word_encoder
+from weatherloom.session import limit_python_batches
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 ITEMS_PER_GROUP = 250_000
+# With token ids, a task holds about this much at a time and hands on so many sequences at once.
+BYTES_PER_GROUP = 16 * 2**20
+SEQUENCES_PER_BATCH = 1024
 
 
 def cut(documents: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_folder: str | None = None) -> DataFrame:
@@ -101,39 +106,54 @@ def _pack_group(items: pa.Table, capacity: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(sizes), filled], names=["size", "members"])
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Place every row of ``pieces`` in a sequence.
+def _nearly_full(capacity: int) -> Column:
+    return F.col("size") >= capacity - capacity // 64
 
-    ``pieces`` has ``length`` (1 to ``capacity``) and any other columns, which
-    pass through.  Adds ``sequence_id`` and ``offset``; the pieces of a
-    sequence follow each other without gaps.  Equal rows are packed singly.
-    """
-    row = T.StructType([field for field in pieces.schema.fields if field.name != "length"])
-    member = T.StructType(
-        [T.StructField("piece", row), T.StructField("length", T.LongType()), T.StructField("offset", T.LongType())]
-    )
-    schema = T.StructType([T.StructField("size", T.LongType()), T.StructField("members", T.ArrayType(member))])
+
+def _single_items(pieces: DataFrame) -> DataFrame:
+    """Every piece as an item of its own: ``size`` and ``members``."""
+    row = [F.col(name) for name in pieces.columns if name != "length"]
+    length = F.col("length").cast("long")
+    alone = F.struct(F.struct(*row).alias("piece"), length.alias("length"), F.lit(0).cast("long").alias("offset"))
+    return pieces.select(length.alias("size"), F.array(alone).alias("members"))
+
+
+def _merge_items(items: DataFrame, capacity: int, most_bytes: float = math.inf) -> DataFrame:
+    """Every task merges the items it holds, a limited number of items and bytes at a time."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
+        held, n_held, n_bytes = [], 0, 0
         for batch in batches:
             if batch.num_rows:
                 held.append(batch)
                 n_held += batch.num_rows
-            if n_held >= ITEMS_PER_GROUP:
-                yield _pack_group(pa.Table.from_batches(held), capacity)
-                held, n_held = [], 0
+                n_bytes += batch.nbytes
+            if n_held >= ITEMS_PER_GROUP or n_bytes >= most_bytes:
+                yield from parts(_pack_group(pa.Table.from_batches(held), capacity))
+                held, n_held, n_bytes = [], 0, 0
         if held:
-            yield _pack_group(pa.Table.from_batches(held), capacity)
+            yield from parts(_pack_group(pa.Table.from_batches(held), capacity))
 
-    length = F.col("length").cast("long")
-    alone = F.struct(F.struct(*row.names).alias("piece"), length.alias("length"), F.lit(0).cast("long").alias("offset"))
-    items = pieces.select(length.alias("size"), F.array(alone).alias("members"))
-    nearly_full = F.col("size") >= capacity - capacity // 64
+    def parts(filled: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first in range(0, filled.num_rows, SEQUENCES_PER_BATCH):
+            yield filled.slice(first, SEQUENCES_PER_BATCH)
+
+    return items.mapInArrow(merge, items.schema)
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Place every row of ``pieces`` in a sequence.
+
+    ``pieces`` has ``length`` (1 to ``capacity``) and any other columns, which
+    pass through.  Adds ``sequence_id`` and ``offset``; the pieces of a
+    sequence follow each other without gaps.  Equal rows are packed singly.
+    """
+    items = _single_items(pieces)
+    nearly_full = _nearly_full(capacity)
     finished = []
     n_left = None
     while True:
-        packed = stored(items.mapInArrow(merge, schema), "packed")
+        packed = stored(_merge_items(items, capacity), "packed")
         n_underfull = packed.where(~nearly_full).count()
         groups = -(-n_underfull // ITEMS_PER_GROUP)
         if n_underfull == 0 or n_left == 1 or (n_left and n_underfull > 0.9 * last):
@@ -145,3 +165,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     sequences = reduce(DataFrame.unionByName, finished).withColumn("sequence_id", F.monotonically_increasing_id())
     placed = sequences.select("sequence_id", F.explode("members").alias("member"))
     return placed.select("member.piece.*", "member.length", "sequence_id", "member.offset")
+
+
+def pack_with_ids(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Like ``pack``, for pieces that carry their token ids or other large columns.
+
+    Tasks fill sequences from the pieces they hold.  What stays underfull is
+    packed further by size alone, and only its contents are joined to their
+    places afterwards.
+    """
+    limit_python_batches(pieces.sparkSession)
+    merged = _merge_items(_single_items(pieces), capacity, BYTES_PER_GROUP)
+    filled = stored(merged.withColumn("part", F.monotonically_increasing_id()), "filled-sequences")
+    underfull = filled.where(~_nearly_full(capacity))
+    places = pack(underfull.select("part", F.col("size").alias("length")), capacity).drop("length")
+    # Even ids for sequences filled at once, odd ones for those joined from several tasks.
+    complete = filled.where(_nearly_full(capacity)).select(
+        "members", (2 * F.col("part")).alias("sequence_id"), F.lit(0).cast("long").alias("before")
+    )
+    joined = underfull.join(stored(places, "part-places"), "part").select(
+        "members", (2 * F.col("sequence_id") + 1).alias("sequence_id"), F.col("offset").alias("before")
+    )
+    placed = complete.union(joined).select("sequence_id", "before", F.explode("members").alias("member"))
+    return placed.select(
+        "member.piece.*", "member.length", "sequence_id", (F.col("before") + F.col("member.offset")).alias("offset")
+    )

@@ -56,11 +56,6 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The token ids of all documents and their places in training sequences.
-
-    Only lengths are packed; the ids join their places at the end.
-    """
-    pieces = packing.cut(documents).withColumn("piece_id", F.monotonically_increasing_id())
-    written = stored(pieces, "token-pieces")
-    places = stored(packing.pack(written.select("piece_id", "length")).drop("length"), "piece-places")
-    return written.join(places, "piece_id").drop("piece_id")
+    """The token ids of all documents and their places in training sequences."""
+    pieces = packing.cut(documents)
+    return packing.pack_with_ids(pieces).select(*pieces.columns, "sequence_id", "offset")
