@@ -55,6 +55,7 @@ def cut(documents: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_folder:
                 ]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, arrow_types)], names=names)
+        encoder.clear()  # the worker process outlives the task
 
     names = ["doc_id", "piece", "start", "length", "ids"]
     arrow_types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
@@ -172,10 +173,11 @@ def pack_with_ids(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFra
 
     Tasks fill sequences from the pieces they hold.  What stays underfull is
     packed further by size alone, and only its contents are joined to their
-    places afterwards.
+    places afterwards.  The pieces are written first, so that no task needs one
+    Python worker to make them and another to pack them.
     """
     limit_python_batches(pieces.sparkSession)
-    merged = _merge_items(_single_items(pieces), capacity, BYTES_PER_GROUP)
+    merged = _merge_items(_single_items(stored(pieces, "pieces")), capacity, BYTES_PER_GROUP)
     filled = stored(merged.withColumn("part", F.monotonically_increasing_id()), "filled-sequences")
     underfull = filled.where(~_nearly_full(capacity))
     places = pack(underfull.select("part", F.col("size").alias("length")), capacity).drop("length")
